@@ -152,37 +152,24 @@ def _scorer(item_ids_bc, item_matrix_bc, k: int):
     return score_partitions
 
 
-def top_k_for_users(
-    users: DataFrame,
-    items: DataFrame,
-    k: int = 50,
-    max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES,
-) -> DataFrame:
-    """Top k items for every user in ``users`` (``id, features``) among ``items`` (``item_id, features``).
+def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES) -> list:
+    """Ship candidate item factors (``item_id, features``) to the executors in bounded blocks.
 
-    Returns ``user_id, rank, item_id, score`` with ranks 1..min(k, #items)
-    and no gaps. The item side is counted first; if its matrix exceeds
-    ``max_block_bytes`` it is scored in ``ceil(size / max_block_bytes)``
-    item-id ranges and the per-range winners are merged by a per-user
-    top-k, which is exact because every global winner is a winner of its
-    range.
+    The item side is counted first; its matrix is cut into
+    ``ceil(size / max_block_bytes)`` item-id ranges, and each range is
+    collected in id order and broadcast once. Returns a list of
+    ``(ids, matrix)`` broadcast pairs; reuse it across many scoring runs.
     """
-    spark = users.sparkSession
+    sc = items.sparkSession.sparkContext
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("r")).first()
     n_items, rank = int(stats["n"]), int(stats["r"] or 0)
-    user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"))
     if n_items == 0:
-        return spark.createDataFrame([], TOP_K_SCHEMA)
-
+        return []
     n_blocks = max(1, math.ceil(n_items * (rank + 1) * 8 / max_block_bytes))
     keyed = items.select(F.col("item_id").cast("int").alias("item_id"), "features")
-    if n_blocks > 1:
-        bounds = keyed.approxQuantile("item_id", [i / n_blocks for i in range(1, n_blocks)], 0.0)
-    else:
-        bounds = []
+    bounds = keyed.approxQuantile("item_id", [i / n_blocks for i in range(1, n_blocks)], 0.0) if n_blocks > 1 else []
     edges = [None, *bounds, None]
-
-    parts = []
+    blocks = []
     for lo, hi in zip(edges[:-1], edges[1:]):
         block = keyed
         if lo is not None:
@@ -194,13 +181,36 @@ def top_k_for_users(
             continue
         ids = local["item_id"].to_numpy().astype(np.int32)
         matrix = np.stack(local["features"].to_numpy()).astype(np.float64)
-        sc = spark.sparkContext
-        parts.append(
-            user_rows.mapInPandas(_scorer(sc.broadcast(ids), sc.broadcast(matrix), k), TOP_K_SCHEMA)
-        )
+        blocks.append((sc.broadcast(ids), sc.broadcast(matrix)))
+    return blocks
+
+
+def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
+    """Top k per user (``id, features``) against prepared item blocks; see ``item_blocks``."""
+    spark = users.sparkSession
+    if not blocks:
+        return spark.createDataFrame([], TOP_K_SCHEMA)
+    user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"))
+    parts = [user_rows.mapInPandas(_scorer(ids, matrix, k), TOP_K_SCHEMA) for ids, matrix in blocks]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
     if len(parts) == 1:
         return merged
     return rank_within_user(merged.drop("rank"), k)
+
+
+def top_k_for_users(
+    users: DataFrame,
+    items: DataFrame,
+    k: int = 50,
+    max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES,
+) -> DataFrame:
+    """Top k items for every user in ``users`` (``id, features``) among ``items`` (``item_id, features``).
+
+    Returns ``user_id, rank, item_id, score`` with ranks 1..min(k, #items)
+    and no gaps. When the items span several blocks, the per-block winners
+    are merged by a per-user top-k, which is exact because every overall
+    winner is a winner of its block.
+    """
+    return top_k_with_blocks(users, item_blocks(items, max_block_bytes), k)

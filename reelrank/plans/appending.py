@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.columns import is_test, is_train, is_validation
 from reelrank.operators import appends, candidates as cand, scoring, splits
 from reelrank.plans import recommending
+from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
+from reelrank.plans.splitting import SEED_TABLE_SQL
 from reelrank.plans.storage import append_table, new_folder
 from reelrank.sources import tables
 
@@ -112,3 +114,61 @@ def recommend_after_append(spark: SparkSession, folder: str, u: int = 0, k: int
     cands = candidates_after_append(spark, folder)
     scored = scoring.score_user(u, cands, tables.user_factors(spark, folder), tables.item_factors(spark, folder))
     return recommending.enrich_ranked(scoring.top_k(scored, k), recommending._lookup(spark, folder))
+
+
+# Reference SQL (DuckDB dialect): one row per event id; the seed user's
+# events join the seed table, everyone else's join the ratings table keyed
+# by the raw millisecond clock.
+EVENTS_SQL = """
+SELECT event_id, arg_min(user_id, received_at) AS user_id, arg_min(item_id, received_at) AS item_id,
+       arg_min(rating, received_at) AS rating, arg_min(ts_ms, received_at) AS ts_ms
+FROM rating_events GROUP BY event_id
+"""
+
+APPLY_RATING_EVENTS_SQL = f"""
+SELECT event_id, user_id, item_id, rating, ts_ms,
+       CASE WHEN user_id = 0 THEN 'seed' ELSE 'ratings' END AS target, ts_ms AS split_key
+FROM ({EVENTS_SQL})
+"""
+
+APPEND_SEED_RATINGS_SQL = f"""
+{SEED_TABLE_SQL}
+UNION ALL
+SELECT user_id, item_id, rating FROM ({EVENTS_SQL}) WHERE user_id = 0
+"""
+
+APPEND_RATINGS_SQL = f"""
+SELECT user_id, item_id, rating, ts, ts % 10 AS split_key FROM ratings
+UNION ALL
+SELECT user_id, item_id, rating, ts_ms AS ts, ts_ms AS split_key FROM ({EVENTS_SQL}) WHERE user_id <> 0
+"""
+
+CANDIDATES_AFTER_APPEND_SQL = f"""
+SELECT DISTINCT c.item_id FROM ({CATALOG_LINES_SQL}) c
+WHERE c.item_id NOT IN (SELECT item_id FROM ({APPEND_SEED_RATINGS_SQL}))
+"""
+
+HISTORY_AFTER_APPEND_SQL = f"""
+SELECT user_id, item_id, rating FROM ({APPEND_RATINGS_SQL}) WHERE user_id = 7
+"""
+
+SPLIT_COUNTS_AFTER_APPEND_SQL = f"""
+SELECT (SELECT count(*) FROM ({APPEND_RATINGS_SQL}) WHERE split_key < 6)
+       + (SELECT count(*) FROM ({APPEND_SEED_RATINGS_SQL})) AS n_train,
+       (SELECT count(*) FROM ({APPEND_RATINGS_SQL}) WHERE split_key IN (6, 7)) AS n_validation,
+       (SELECT count(*) FROM ({APPEND_RATINGS_SQL}) WHERE split_key >= 8) AS n_test
+"""
+
+RECOMMEND_AFTER_APPEND_SQL = f"""
+WITH s AS (
+  SELECT CAST(0 AS INTEGER) AS user_id, CAST(c.item_id AS INTEGER) AS item_id,
+         list_dot_product(u.features, f.features) AS score
+  FROM ({CANDIDATES_AFTER_APPEND_SQL}) c JOIN item_factors f ON f.id = c.item_id
+  JOIN user_factors u ON u.id = 0
+), t AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY score DESC, item_id) AS INTEGER) AS rank FROM s
+)
+SELECT t.user_id, t.rank, t.item_id, l.title, l.year, l.poster, l.plot, t.score
+FROM t JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(t.item_id AS VARCHAR)
+WHERE t.rank <= 50
+"""

@@ -125,3 +125,77 @@ def metadata_for_item(spark: SparkSession, folder: str, item: int | None = None)
         item = int(tables.item_factors(spark, folder).agg(F.min("id")).first()[0])
     lookup = meta.metadata_lookup(tables.movie_meta(spark, folder).where(F.col("id") == F.lit(str(int(item)))))
     return lookup.select(F.lit(int(item)).cast("int").alias("item_id"), "title", "year", "poster", "plot")
+
+
+# Reference SQL (DuckDB dialect). Lines are split on every '::'; a field is
+# trimmed of space, tab and carriage return before it is read as a number.
+_BLANKS = "' ' || chr(9) || chr(13)"
+_INT = "'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+RATING_LINES_SQL = f"""
+WITH f AS (
+  SELECT line_id, source_file, line_no, line, string_split(line, '::') AS p FROM rating_lines
+), t AS (
+  SELECT *, trim(p[1], {_BLANKS}) AS a, trim(p[2], {_BLANKS}) AS b,
+            trim(p[3], {_BLANKS}) AS c, trim(p[4], {_BLANKS}) AS d
+  FROM f
+), v AS (
+  SELECT *, coalesce(len(p) >= 4
+        AND regexp_full_match(a, {_INT}) AND TRY_CAST(a AS INTEGER) IS NOT NULL
+        AND regexp_full_match(b, {_INT}) AND TRY_CAST(b AS INTEGER) IS NOT NULL
+        AND regexp_full_match(c, {_DEC}) AND TRY_CAST(c AS DOUBLE) IS NOT NULL
+        AND regexp_full_match(d, {_INT}) AND TRY_CAST(d AS BIGINT) IS NOT NULL, false) AS valid
+  FROM t
+)
+SELECT line_id, source_file, line_no, line, valid,
+       CASE WHEN valid THEN CAST(a AS INTEGER) END AS user_id,
+       CASE WHEN valid THEN CAST(b AS INTEGER) END AS item_id,
+       CASE WHEN valid THEN CAST(c AS DOUBLE) END AS rating,
+       CASE WHEN valid THEN CAST(d AS BIGINT) END AS ts
+FROM v
+"""
+
+INGEST_RATING_FILES_SQL = f"""
+SELECT line_id, user_id, item_id, rating, ts, ts % 10 AS split_key
+FROM ({RATING_LINES_SQL}) WHERE valid
+"""
+
+BUILD_SPLIT_TABLES_SQL = f"""
+SELECT line_id, user_id, item_id, rating, ts, ts % 10 AS split_key,
+       CASE WHEN ts % 10 < 6 THEN 'train' WHEN ts % 10 < 8 THEN 'validation' ELSE 'test' END AS split
+FROM ({RATING_LINES_SQL}) WHERE valid
+"""
+
+CATALOG_LINES_SQL = f"""
+WITH f AS (SELECT line_id, string_split(line, '::') AS p FROM movie_lines)
+SELECT line_id, CAST(trim(p[1], {_BLANKS}) AS INTEGER) AS item_id, p[2] AS name
+FROM f
+WHERE regexp_full_match(trim(p[1], {_BLANKS}), {_INT})
+  AND TRY_CAST(trim(p[1], {_BLANKS}) AS INTEGER) IS NOT NULL
+  AND len(list_filter(p[2:], x -> x <> '')) > 0
+"""
+
+SCAN_CATALOG_SQL = CATALOG_LINES_SQL
+
+INGEST_CATALOG_FILES_SQL = f"""
+SELECT item_id, arg_max(name, line_id) AS name, max(line_id) AS line_id
+FROM ({CATALOG_LINES_SQL}) GROUP BY item_id
+"""
+
+DEDUP_CATALOG_SQL = f"""
+SELECT item_id, arg_max(name, line_id) AS name FROM ({CATALOG_LINES_SQL}) GROUP BY item_id
+"""
+
+METADATA_LOOKUP_SQL = """
+SELECT id, pos, metadata.Title AS title, metadata.Year AS year,
+       metadata.Poster AS poster, metadata.Plot AS plot
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY pos) AS rn FROM movie_meta)
+WHERE rn = 1
+"""
+
+METADATA_FOR_ITEM_SQL = f"""
+SELECT CAST(i.item AS INTEGER) AS item_id, l.title, l.year, l.poster, l.plot
+FROM (SELECT min(id) AS item FROM item_factors) i
+JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(i.item AS VARCHAR)
+"""

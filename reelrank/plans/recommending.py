@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import candidates as cand
 from reelrank.operators import export, scoring, splits
+from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
+from reelrank.plans.splitting import SEED_TABLE_SQL
 from reelrank.plans.storage import new_folder, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables
@@ -183,3 +185,96 @@ def export_history_json(spark: SparkSession, folder: str, out: str | None = None
     staged = write_table(arrays, f"{path}/table")
     export.write_documents(staged, f"{path}/documents")
     return staged
+
+
+# Reference SQL (DuckDB dialect) for the recommendation and history answers.
+# Candidates are catalog ids minus the seed user's positively rated items;
+# pairs are scored with the 8-value dot product and ranked by score, then id.
+
+RATED_ITEMS_SQL = f"SELECT DISTINCT item_id FROM ({SEED_TABLE_SQL})"
+
+CANDIDATE_ITEMS_SQL = f"""
+SELECT DISTINCT c.item_id FROM ({CATALOG_LINES_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({RATED_ITEMS_SQL}) r WHERE r.item_id = c.item_id)
+"""
+
+CANDIDATE_PAIRS_SQL = f"SELECT CAST(7 AS INTEGER) AS user_id, item_id FROM ({CANDIDATE_ITEMS_SQL})"
+
+
+def _scores_sql(users: str) -> str:
+    return f"""
+SELECT CAST(u.id AS INTEGER) AS user_id, CAST(c.item_id AS INTEGER) AS item_id,
+       list_dot_product(u.features, f.features) AS score
+FROM ({users}) u
+CROSS JOIN ({CANDIDATE_ITEMS_SQL}) c
+JOIN item_factors f ON f.id = c.item_id
+"""
+
+
+def _top_sql(users: str, k: int = 50) -> str:
+    return f"""
+SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rk
+  FROM ({_scores_sql(users)})
+) WHERE rk <= {k}
+"""
+
+
+def _enriched_sql(users: str) -> str:
+    return f"""
+SELECT t.user_id, t.rank, t.item_id, l.title, l.year, l.poster, l.plot, t.score
+FROM ({_top_sql(users)}) t JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(t.item_id AS VARCHAR)
+"""
+
+
+SCORE_PAIRS_SQL = _scores_sql("SELECT * FROM user_factors WHERE id = 7")
+TOP_K_SQL = _top_sql("SELECT * FROM user_factors WHERE id = 7")
+RECOMMEND_SQL = _enriched_sql("SELECT * FROM user_factors WHERE id = 0")
+REQUESTING_USERS = "SELECT * FROM user_factors WHERE id IN (SELECT user_id FROM rec_requests)"
+BATCH_RECOMMEND_SQL = _enriched_sql(REQUESTING_USERS)
+RECOMMEND_FOR_USERS_SQL = _enriched_sql(
+    "SELECT * FROM user_factors WHERE id IN (0, 7) OR id IN "
+    "(SELECT id FROM user_factors WHERE id NOT IN (0, 7) ORDER BY id LIMIT 10)"
+)
+TOP_K_ALL_USERS_SQL = _top_sql("SELECT * FROM user_factors")
+
+RECOMMEND_EXCLUDE_OWN_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT item_id FROM ({CATALOG_LINES_SQL}) x
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = 7 AND r.item_id = x.item_id)
+), s AS (
+  SELECT CAST(7 AS INTEGER) AS user_id, CAST(c.item_id AS INTEGER) AS item_id,
+         list_dot_product(u.features, f.features) AS score
+  FROM c JOIN item_factors f ON f.id = c.item_id JOIN user_factors u ON u.id = 7
+), t AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY score DESC, item_id) AS INTEGER) AS rank FROM s
+)
+SELECT t.user_id, t.rank, t.item_id, l.title, l.year, l.poster, l.plot, t.score
+FROM t JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(t.item_id AS VARCHAR)
+WHERE t.rank <= 50
+"""
+
+ENRICH_RATINGS_SQL = f"""
+SELECT r.user_id, r.item_id, r.rating, r.ts, l.title, l.year, l.poster, l.plot
+FROM ratings r JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(r.item_id AS VARCHAR)
+"""
+
+USER_HISTORY_SQL = "SELECT user_id, item_id, rating FROM ratings WHERE user_id = 7"
+
+ENRICHED_HISTORY_SQL = f"""
+SELECT h.user_id, h.item_id, l.title, l.year, l.poster, l.plot, h.rating
+FROM ({USER_HISTORY_SQL}) h JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(h.item_id AS VARCHAR)
+"""
+
+HISTORY_FOR_REQUESTS_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id FROM rec_requests),
+h AS (
+  SELECT r.user_id, r.item_id, r.rating FROM ratings r
+  WHERE r.user_id <> 0 AND r.user_id IN (SELECT user_id FROM u)
+  UNION ALL
+  SELECT s.user_id, s.item_id, s.rating FROM ({SEED_TABLE_SQL}) s
+  WHERE 0 IN (SELECT user_id FROM u)
+)
+SELECT h.user_id, h.item_id, l.title, l.year, l.poster, l.plot, h.rating
+FROM h JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(h.item_id AS VARCHAR)
+"""
