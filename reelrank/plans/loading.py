@@ -173,7 +173,7 @@ SELECT line_id, CAST(trim(p[1], {_BLANKS}) AS INTEGER) AS item_id, p[2] AS name
 FROM f
 WHERE regexp_full_match(trim(p[1], {_BLANKS}), {_INT})
   AND TRY_CAST(trim(p[1], {_BLANKS}) AS INTEGER) IS NOT NULL
-  AND len(list_filter(p[2:], x -> x <> '')) > 0
+  AND len(list_filter(p[2:], lambda x: x <> '')) > 0
 """
 
 SCAN_CATALOG_SQL = CATALOG_LINES_SQL
