@@ -191,6 +191,11 @@ def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
     if not blocks:
         return spark.createDataFrame([], TOP_K_SCHEMA)
     user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"))
+    # Scoring costs (#items) multiply-adds per user, far more than moving a
+    # user's factor row, so spread users over at least one task per core.
+    cores = spark.sparkContext.defaultParallelism
+    if user_rows.rdd.getNumPartitions() < cores:
+        user_rows = user_rows.repartition(cores)
     parts = [user_rows.mapInPandas(_scorer(ids, matrix, k), TOP_K_SCHEMA) for ids, matrix in blocks]
     merged = parts[0]
     for p in parts[1:]:

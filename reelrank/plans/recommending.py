@@ -34,6 +34,11 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
     return meta.metadata_lookup(tables.movie_meta(spark, folder))
 
 
+def _shared_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup for joins against many rows: broadcast when its measured size allows."""
+    return meta.broadcast_if_bounded(_lookup(spark, folder))
+
+
 def candidates(spark: SparkSession, folder: str, excluded: DataFrame | None = None) -> DataFrame:
     """Catalog items minus ``excluded`` (by default the seed user's positively rated items)."""
     if excluded is None:
@@ -107,7 +112,7 @@ def top_k_for(spark: SparkSession, folder: str, users: DataFrame | None, k: int
 
 
 def recommend_users(spark: SparkSession, folder: str, users: DataFrame | None, k: int = TOP_K) -> DataFrame:
-    return enrich_ranked(top_k_for(spark, folder, users, k), _lookup(spark, folder))
+    return enrich_ranked(top_k_for(spark, folder, users, k), _shared_lookup(spark, folder))
 
 
 def recommend_for_users(spark: SparkSession, folder: str, users: Iterable[int] | None = None) -> DataFrame:
@@ -153,7 +158,7 @@ def export_json(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every rating joined to its item's first metadata record, written as a table."""
-    rows = meta.enrich(tables.ratings(spark, folder), _lookup(spark, folder))
+    rows = meta.enrich(tables.ratings(spark, folder), _shared_lookup(spark, folder))
     enriched = rows.select("user_id", "item_id", "rating", "ts", "title", "year", "poster", "plot")
     return write_table(enriched, out or new_folder(spark, "enriched_ratings"))
 
@@ -168,7 +173,7 @@ def enriched_history(spark: SparkSession, folder: str, u: int = 7) -> DataFrame:
 
 def histories_for(spark: SparkSession, folder: str, users: DataFrame) -> DataFrame:
     rows = cand.histories(tables.ratings(spark, folder), _seed(spark, folder), users)
-    return meta.enrich(rows, _lookup(spark, folder)).select(*HISTORY_COLUMNS)
+    return meta.enrich(rows, _shared_lookup(spark, folder)).select(*HISTORY_COLUMNS)
 
 
 def history_for_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

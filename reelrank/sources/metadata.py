@@ -112,14 +112,41 @@ def metadata_lookup(records: DataFrame) -> DataFrame:
     return first.select("id", "_first.pos", "_first.title", "_first.year", "_first.poster", "_first.plot")
 
 
+# Largest lookup table broadcast to every task for enrichment (bytes of text).
+MAX_BROADCAST_LOOKUP_BYTES = 256 * 1024 * 1024
+
+
+def broadcast_if_bounded(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_LOOKUP_BYTES) -> DataFrame:
+    """Mark the lookup for broadcast when its measured size is at most ``max_bytes``.
+
+    The lookup has one row per metadata id, so it is bounded by the catalog,
+    not by the ratings; the check measures it (one small aggregate over the
+    lookup) rather than trusting that bound. Beyond the limit the join is
+    left to adaptive execution, which shuffles both sides and splits skewed
+    item partitions.
+    """
+    size = lookup.agg(
+        F.sum(
+            F.lit(32)
+            + F.coalesce(F.length("id"), F.lit(0))
+            + F.coalesce(F.length("title"), F.lit(0))
+            + F.coalesce(F.length("year"), F.lit(0))
+            + F.coalesce(F.length("poster"), F.lit(0))
+            + F.coalesce(F.length("plot"), F.lit(0))
+        )
+    ).first()[0]
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+
+
 def enrich(rows: DataFrame, lookup: DataFrame, item_col: str = "item_id") -> DataFrame:
     """Inner-join rows to their item's first metadata record.
 
     The join key is the decimal text of the integer item id, so ids written
     with a leading zero or trailing space in the metadata never match. Adds
-    ``title, year, poster, plot``; rows without a record are dropped. The
-    lookup is at most one row per catalog item, so Spark broadcasts it when
-    its measured size is under the broadcast threshold and shuffles otherwise.
+    ``title, year, poster, plot``; rows without a record are dropped. Pass
+    the lookup through ``broadcast_if_bounded`` when ``rows`` is large, so
+    the rows are never shuffled by item (popular items would make that
+    shuffle skewed).
     """
     meta = lookup.select(
         F.col("id").alias("_meta_id"), "title", "year", "poster", "plot"

@@ -113,6 +113,7 @@ def serve_request_stream(
     Answers go to ``out/batch=<id>``, replaced when a batch is replayed.
     """
     blocks = scoring.item_blocks(candidate_items)
+    lookup = meta.broadcast_if_bounded(lookup)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.select(F.col("user_id").cast("bigint").alias("id")).distinct()
