@@ -72,6 +72,16 @@ def ingest_split(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     return write_table(rows, f"{out}/ratings"), write_table(quarantine, f"{out}/quarantine")
 
 
+def rating_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered rating lines that do not parse, unchanged with their file and line number."""
+    return text.ingest_rating_lines(tables.rating_lines(spark, folder))[1]
+
+
+def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered catalog lines without an integer id or a name field, unchanged."""
+    return text.ingest_catalog_lines(tables.movie_lines(spark, folder))[1]
+
+
 def build_split_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse rating lines and store them partitioned by split label, with a quarantine.
 
@@ -178,6 +188,15 @@ WHERE regexp_full_match(trim(p[1], {_BLANKS}), {_INT})
 
 SCAN_CATALOG_SQL = CATALOG_LINES_SQL
 
+RATING_QUARANTINE_SQL = f"""
+SELECT line_id, source_file, line_no, line FROM ({RATING_LINES_SQL}) WHERE NOT valid
+"""
+
+CATALOG_QUARANTINE_SQL = f"""
+SELECT line_id, source_file, line_no, line FROM movie_lines
+WHERE line_id NOT IN (SELECT line_id FROM ({CATALOG_LINES_SQL}))
+"""
+
 INGEST_CATALOG_FILES_SQL = f"""
 SELECT item_id, arg_max(name, line_id) AS name, max(line_id) AS line_id
 FROM ({CATALOG_LINES_SQL}) GROUP BY item_id
