@@ -77,21 +77,16 @@ def id_text(item_id: Column | str) -> Column:
     return item_id.cast("string")
 
 
-def java_split(line: Column | str, sep: str = "::") -> Column:
-    """Split on every ``sep`` left to right and drop trailing empty fields.
+def has_field_after(parts: Column, index: int) -> Column:
+    """True when a non-empty field follows position ``index`` (0-based) of a split.
 
-    This is the behaviour of ``String.split`` in Java and Scala, which the
-    text formats were written for: ``'3::Colon:::X'`` gives
-    ``['3', 'Colon', ':X']`` and ``'7::'`` gives ``['7']``. An empty line
-    gives ``['']``.
+    Java's and Scala's ``String.split`` drop trailing empty fields, so field
+    ``index + 1`` exists in their result exactly when some field after
+    ``index`` is non-empty: ``'7::'`` has no second field, ``'8::::Drama'``
+    has an empty one.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, sep, -1)
-    # Index (1-based) of the last non-empty field counted from the end.
-    from_end = F.array_position(F.transform(F.reverse(parts), lambda x: x != F.lit("")), True)
-    keep = F.when(from_end == 0, F.lit(0)).otherwise(F.size(parts) - from_end + 1)
-    trimmed = F.slice(parts, 1, keep)
-    return F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(trimmed)
+    rest = F.slice(parts, index + 2, F.greatest(F.size(parts) - (index + 1), F.lit(0)))
+    return F.exists(rest, lambda x: x != F.lit(""))
 
 
 def strip_blanks(field: Column) -> Column:

@@ -66,22 +66,23 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
 def score_user(user_id: int, candidates: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Score every candidate item for one user; no rows if the user has no factors.
 
-    The user's factor row is found by a filter that reaches the Parquet scan;
-    it is joined to the candidates on the item side only, so the plan is
-    two equi-joins and a projection.
+    The user's factor row is fetched with a point lookup that reaches the
+    Parquet scan as a pushed filter (one row of rank numbers), and enters the
+    plan as a literal vector: the candidates are then scored by one
+    projection after an equi-join with the item factors, with no join on the
+    user side at all.
     """
-    user = user_factors.where(F.col("id") == F.lit(user_id)).select(
-        F.col("id").cast("int").alias("user_id"), F.col("features").alias("_uf")
-    )
+    spark = candidates.sparkSession
+    row = user_factors.where(F.col("id") == F.lit(user_id)).select("features").first()
+    if row is None:
+        return spark.createDataFrame([], "user_id int, item_id int, score double")
+    user_vector = F.array(*[F.lit(float(x)) for x in row["features"]])
     items = item_factors.select(F.col("id").alias("_iid"), F.col("features").alias("_if"))
     scored_items = candidates.select("item_id").join(items, F.col("item_id") == F.col("_iid"), "inner")
-    # A one-row side keyed on the user id: join it by that key, never as a cross product.
-    keyed_items = scored_items.withColumn("_uid", F.lit(user_id).cast("int"))
-    joined = keyed_items.join(user, keyed_items["_uid"] == user["user_id"], "inner")
-    return joined.select(
-        F.col("user_id"),
+    return scored_items.select(
+        F.lit(user_id).cast("int").alias("user_id"),
         F.col("item_id").cast("int").alias("item_id"),
-        dot("_uf", "_if").alias("score"),
+        dot(user_vector, "_if").alias("score"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import (
-    java_split,
+    has_field_after,
     parse_double,
     parse_int,
     parse_long,
@@ -126,11 +126,12 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     Unicode and surrounding spaces kept, possibly empty). A line is valid
     when both exist. Genres and later fields are ignored.
     """
-    fields = java_split(F.col("line"))
+    fields = F.split(F.col("line"), "::", -1)
+    has_name = has_field_after(fields, 0)
     parsed = lines.select(
         *LINE_COLUMNS,
         parse_int(strip_blanks(F.get(fields, 0))).alias("item_id"),
-        F.get(fields, 1).alias("name"),
+        F.when(has_name, F.get(fields, 1)).alias("name"),
     )
     valid = F.col("item_id").isNotNull() & F.col("name").isNotNull()
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
