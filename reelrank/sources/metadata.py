@@ -33,6 +33,32 @@ def _string(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def read_json_lines(spark, path: str) -> DataFrame:
+    """Metadata delivered as JSON Lines files: ``pos, doc``, one row per line.
+
+    Lines are split across tasks like any text file; ``pos`` increases with
+    the position of a line within its file split and with the order of the
+    splits, so "first record wins" follows delivery order.
+    """
+    lines = spark.read.text(path)
+    return lines.select(F.monotonically_increasing_id().alias("pos"), F.col("value").alias("doc"))
+
+
+def read_json_array(spark, path: str) -> DataFrame:
+    """Metadata delivered as JSON documents whose root is an array: ``pos, doc`` per element.
+
+    Each file is read whole (one task per file) and its root array is
+    exploded in order, so ``pos`` is the element's position; each element is
+    kept as its own JSON text, so one malformed element only affects itself.
+    A root that is not an array yields no rows. Large deliveries should be
+    JSON Lines or many files.
+    """
+    docs = spark.read.text(path, wholetext=True)
+    root = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+    elements = docs.select(F.posexplode(root).alias("pos", "element"))
+    return elements.select(F.col("pos").cast("bigint").alias("pos"), F.to_json("element").alias("doc"))
+
+
 def scan_metadata(docs: DataFrame) -> DataFrame:
     """Apply the record rule to ``pos, doc`` rows.
 

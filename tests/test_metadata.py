@@ -71,3 +71,20 @@ def test_first_record_per_id_wins_and_ids_match_as_text(spark):
     rows = spark.createDataFrame([(5,), (6,)], "item_id int")
     enriched = meta.enrich(rows, lookup).collect()
     assert [r.item_id for r in enriched] == [5]
+
+
+def test_json_array_and_lines_round_trip(spark, tmp_path):
+    docs = [document(), document(**{"metadata.Awards": KeyError}), document(**{"id": "2"})]
+    array_file = tmp_path / "meta.json"
+    array_file.write_text("[" + ",".join(docs) + "]", encoding="utf-8")
+    lines_dir = tmp_path / "lines"
+    lines_dir.mkdir()
+    (lines_dir / "part.jsonl").write_text("\n".join(docs) + "\n", encoding="utf-8")
+
+    from_array = meta.read_json_array(spark, str(array_file))
+    assert [r.pos for r in from_array.orderBy("pos").collect()] == [0, 1, 2]
+    kept = meta.kept_records(meta.scan_metadata(from_array)).orderBy("pos").collect()
+    assert [(r.pos, r.id) for r in kept] == [(0, "1"), (2, "2")]
+
+    from_lines = meta.read_json_lines(spark, str(lines_dir)).orderBy("pos").collect()
+    assert [json.loads(r.doc)["id"] for r in from_lines] == ["1", "1", "2"]
