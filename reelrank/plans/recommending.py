@@ -153,6 +153,30 @@ def export_json(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return staged
 
 
+def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
+    """Top k for every user with factors, excluding each user's own history instead of the seed user's items.
+
+    A user's history is the seed table for user 0 and the ratings table for
+    everyone else. Each user is first ranked to depth k plus the number of
+    catalog items in their history (so at least k candidates survive), the
+    history is then removed with an anti join on (user, item) and the rest
+    re-ranked; the exclusion is exact and no user's history passes through
+    a single task beyond the catalog-bounded depth of that user's ranking.
+    """
+    catalog = cand.candidate_items(tables.movie_lines(spark, folder), spark.createDataFrame([], "item_id int"))
+    items = candidate_factors(catalog, tables.item_factors(spark, folder))
+    rated = tables.ratings(spark, folder).where(F.col("user_id") != 0).select("user_id", "item_id")
+    history = rated.unionByName(_seed(spark, folder).select("user_id", "item_id")).distinct()
+    history = history.join(catalog, "item_id", "left_semi")
+    depth = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("_e"))
+    users = tables.user_factors(spark, folder).join(
+        depth.select(F.col("user_id").cast("bigint").alias("id"), "_e"), "id", "left"
+    ).select("id", "features", (F.lit(k) + F.coalesce(F.col("_e"), F.lit(0))).alias("k"))
+    deep = scoring.top_k_with_blocks(users, scoring.item_blocks(items), k)
+    kept = deep.join(history, ["user_id", "item_id"], "left_anti").drop("rank")
+    return write_table(scoring.rank_within_user(kept, k), out or new_folder(spark, "top_k_own"))
+
+
 # ---------------------------------------------------------------- histories
 
 
@@ -259,6 +283,24 @@ FROM t JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(t.item_id AS VARCHAR)
 WHERE t.rank <= 50
 """
 
+TOP_K_ALL_USERS_EXCLUDE_OWN_SQL = f"""
+WITH c AS (SELECT DISTINCT item_id FROM ({CATALOG_LINES_SQL})),
+h AS (
+  SELECT DISTINCT user_id, item_id FROM ratings WHERE user_id <> 0
+  UNION
+  SELECT DISTINCT user_id, item_id FROM ({SEED_TABLE_SQL})
+),
+s AS (
+  SELECT CAST(u.id AS INTEGER) AS user_id, CAST(c.item_id AS INTEGER) AS item_id,
+         list_dot_product(u.features, f.features) AS score
+  FROM user_factors u CROSS JOIN c JOIN item_factors f ON f.id = c.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.user_id = u.id AND h.item_id = c.item_id)
+)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rk FROM s
+) WHERE rk <= 50
+"""
+
 ENRICH_RATINGS_SQL = f"""
 SELECT r.user_id, r.item_id, r.rating, r.ts, l.title, l.year, l.poster, l.plot
 FROM ratings r JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(r.item_id AS VARCHAR)
