@@ -103,32 +103,28 @@ def top_k(scored: DataFrame, k: int = 50) -> DataFrame:
 # ---------------------------------------------------------------- many users
 
 
-def _top_k_block(scores: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row-wise top ``ks[row]`` of a score matrix whose columns are in ascending item order.
+def _top_k_block(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row-wise top k of a score matrix whose columns are in ascending item order.
 
-    Returns ``(row, column, rank)`` arrays ordered by row, then score
-    descending, then column ascending; exact ties at the cut go to the
-    smaller column.
+    Cells set to ``-inf`` (excluded items) are never returned. Returns
+    ``(row, column, rank)`` arrays ordered by row, then score descending,
+    then column ascending; exact ties at the cut go to the smaller column.
     """
     n_rows, n_cols = scores.shape
-    ks = np.minimum(ks, n_cols)
-    kmax = int(ks.max()) if n_rows else 0
-    if kmax == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
-    if kmax < n_cols:
-        top = np.argpartition(-scores, kmax - 1, axis=1)[:, :kmax]
-        best = -np.sort(-np.take_along_axis(scores, top, axis=1), axis=1)
-        kth = np.where(ks > 0, best[np.arange(n_rows), np.maximum(ks, 1) - 1], np.inf)
-        rows, cols = np.nonzero(scores >= kth[:, None])
+    kk = min(k, n_cols)
+    if kk < n_cols:
+        top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+        kth = np.take_along_axis(scores, top, axis=1).min(axis=1)
+        keep_cell = (scores >= kth[:, None]) & (scores > -np.inf)
     else:
-        rows, cols = np.nonzero(np.ones_like(scores, dtype=bool))
+        keep_cell = scores > -np.inf
+    rows, cols = np.nonzero(keep_cell)
     vals = scores[rows, cols]
     order = np.lexsort((cols, -vals, rows))
     rows, cols = rows[order], cols[order]
     starts = np.searchsorted(rows, np.arange(n_rows))
     rank = np.arange(rows.size) - starts[rows] + 1
-    keep = rank <= ks[rows]
+    keep = rank <= kk
     return rows[keep], cols[keep], rank[keep]
 
 
@@ -142,14 +138,13 @@ def _scorer(item_ids_bc, item_matrix_bc, k: int):
                 continue
             users = pdf["user_id"].to_numpy()
             factors = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            if "k" in pdf.columns:
-                ks = pdf["k"].to_numpy().astype(np.int64)
-            else:
-                ks = np.full(len(users), k, dtype=np.int64)
+            excluded = pdf["exclude"].to_numpy() if "exclude" in pdf.columns else None
             for start in range(0, len(users), step):
                 block = factors[start : start + step]
                 scores = block @ matrix.T
-                rows, cols, rank = _top_k_block(scores, ks[start : start + step])
+                if excluded is not None:
+                    _mask_excluded(scores, excluded[start : start + step], item_ids)
+                rows, cols, rank = _top_k_block(scores, k)
                 yield pd.DataFrame(
                     {
                         "user_id": users[start : start + step][rows].astype(np.int32),
@@ -162,6 +157,18 @@ def _scorer(item_ids_bc, item_matrix_bc, k: int):
     return score_partitions
 
 
+def _mask_excluded(scores: np.ndarray, excluded, item_ids: np.ndarray) -> None:
+    """Set each row's excluded items (ids in ``excluded[row]``) to ``-inf``."""
+    for row, ids in enumerate(excluded):
+        if ids is None or len(ids) == 0:
+            continue
+        ids = np.asarray(ids, dtype=item_ids.dtype)
+        pos = np.searchsorted(item_ids, ids)
+        inside = pos < item_ids.size
+        pos, ids = pos[inside], ids[inside]
+        scores[row, pos[item_ids[pos] == ids]] = -np.inf
+
+
 def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES) -> list:
     """Ship candidate item factors (``item_id, features``) to the executors in bounded blocks.
 
@@ -198,13 +205,14 @@ def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTE
 def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
     """Top k per user (``id, features``) against prepared item blocks; see ``item_blocks``.
 
-    When ``users`` has an integer column ``k``, it overrides ``k`` per user.
+    When ``users`` has a column ``exclude`` (array of item ids), those items
+    are left out of that user's ranking.
     """
     spark = users.sparkSession
     if not blocks:
         return spark.createDataFrame([], TOP_K_SCHEMA)
-    per_user_k = [F.col("k").cast("int").alias("k")] if "k" in users.columns else []
-    user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"), *per_user_k)
+    exclude = [F.col("exclude").cast("array<int>").alias("exclude")] if "exclude" in users.columns else []
+    user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"), *exclude)
     # Scoring costs (#items) multiply-adds per user, far more than moving a
     # user's factor row, so spread users over at least one task per core.
     cores = spark.sparkContext.defaultParallelism
@@ -216,11 +224,6 @@ def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
         merged = merged.unionByName(p)
     if len(parts) == 1:
         return merged
-    if per_user_k:
-        ks = users.select(F.col("id").cast("int").alias("user_id"), F.col("k").cast("int").alias("_k"))
-        w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-        ranked = merged.drop("rank").join(ks, "user_id").withColumn("rank", F.row_number().over(w))
-        return ranked.where(F.col("rank") <= F.col("_k")).select("user_id", "rank", "item_id", "score")
     return rank_within_user(merged.drop("rank"), k)
 
 

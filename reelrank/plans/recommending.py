@@ -157,24 +157,24 @@ def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K
     """Top k for every user with factors, excluding each user's own history instead of the seed user's items.
 
     A user's history is the seed table for user 0 and the ratings table for
-    everyone else. Each user is first ranked to depth k plus the number of
-    catalog items in their history (so at least k candidates survive), the
-    history is then removed with an anti join on (user, item) and the rest
-    re-ranked; the exclusion is exact and no user's history passes through
-    a single task beyond the catalog-bounded depth of that user's ranking.
+    everyone else. Only the distinct history items that are in the catalog
+    matter, so each user's exclusion list is bounded by the catalog size
+    (even for a user with a tenth of all ratings): pairs are deduplicated
+    first (a shuffle on the pair, which no user can skew) and then gathered
+    per user. The scoring tasks leave those items out before keeping the
+    top k, so no excluded pair is ever emitted.
     """
     catalog = cand.candidate_items(tables.movie_lines(spark, folder), spark.createDataFrame([], "item_id int"))
     items = candidate_factors(catalog, tables.item_factors(spark, folder))
     rated = tables.ratings(spark, folder).where(F.col("user_id") != 0).select("user_id", "item_id")
     history = rated.unionByName(_seed(spark, folder).select("user_id", "item_id")).distinct()
     history = history.join(catalog, "item_id", "left_semi")
-    depth = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("_e"))
+    excluded = history.groupBy("user_id").agg(F.collect_list("item_id").alias("exclude"))
     users = tables.user_factors(spark, folder).join(
-        depth.select(F.col("user_id").cast("bigint").alias("id"), "_e"), "id", "left"
-    ).select("id", "features", (F.lit(k) + F.coalesce(F.col("_e"), F.lit(0))).alias("k"))
-    deep = scoring.top_k_with_blocks(users, scoring.item_blocks(items), k)
-    kept = deep.join(history, ["user_id", "item_id"], "left_anti").drop("rank")
-    return write_table(scoring.rank_within_user(kept, k), out or new_folder(spark, "top_k_own"))
+        excluded.select(F.col("user_id").cast("bigint").alias("id"), "exclude"), "id", "left"
+    )
+    ranked = scoring.top_k_with_blocks(users, scoring.item_blocks(items), k)
+    return write_table(ranked, out or new_folder(spark, "top_k_own"))
 
 
 # ---------------------------------------------------------------- histories

@@ -51,3 +51,25 @@ def test_fewer_items_than_k_and_no_items(spark):
     got = [tuple(r) for r in scoring.top_k_for_users(uf, items, k=50).orderBy("rank").collect()]
     assert got == [(1, 1, 4, 2.0), (1, 2, 5, 1.0)]
     assert scoring.top_k_for_users(uf, items.limit(0), k=50).count() == 0
+
+
+def test_excluded_items_never_ranked(spark):
+    rng = random.Random(11)
+    users = [(u, [rng.randint(-4, 4) / 4 for _ in range(3)]) for u in range(12)]
+    items = [(i, [rng.randint(-4, 4) / 4 for _ in range(3)]) for i in range(1, 40)]
+    exclusions = {u: sorted(rng.sample(range(1, 60), 25)) for u in range(0, 12, 2)}  # ids 40..59 are unknown
+    exclusions[3] = list(range(1, 40))  # everything: no rows for user 3
+    uf = spark.createDataFrame(
+        [(u, f, exclusions.get(u)) for u, f in users], "id bigint, features array<double>, exclude array<int>"
+    )
+    item_rows = factors(spark, items).selectExpr("CAST(id AS INT) AS item_id", "features")
+    got = sorted(tuple(r) for r in scoring.top_k_for_users(uf, item_rows, k=5).collect())
+
+    expected = []
+    for u, f in users:
+        scored = [
+            (sum(a * b for a, b in zip(f, g)), i) for i, g in items if i not in set(exclusions.get(u) or [])
+        ]
+        scored.sort(key=lambda t: (-t[0], t[1]))
+        expected += [(u, r + 1, i, s) for r, (s, i) in enumerate(scored[:5])]
+    assert got == sorted(expected)
