@@ -213,11 +213,10 @@ def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
         return spark.createDataFrame([], TOP_K_SCHEMA)
     exclude = [F.col("exclude").cast("array<int>").alias("exclude")] if "exclude" in users.columns else []
     user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"), *exclude)
-    # Scoring costs (#items) multiply-adds per user, far more than moving a
-    # user's factor row, so spread users over at least one task per core.
-    cores = spark.sparkContext.defaultParallelism
-    if user_rows.rdd.getNumPartitions() < cores:
-        user_rows = user_rows.repartition(cores)
+    # Scoring costs (#items x rank) multiply-adds per user, far more than
+    # moving a user's factor row, so hash the users over one task per core;
+    # this also evens out unevenly sized input files.
+    user_rows = user_rows.repartition(spark.sparkContext.defaultParallelism, "user_id")
     parts = [user_rows.mapInPandas(_scorer(ids, matrix, k), TOP_K_SCHEMA) for ids, matrix in blocks]
     merged = parts[0]
     for p in parts[1:]:
