@@ -83,3 +83,12 @@ def split_counts(ratings: DataFrame, seed: DataFrame) -> DataFrame:
         F.count_if(is_validation("split_key")).cast("bigint").alias("n_validation"),
         F.count_if(is_test("split_key")).cast("bigint").alias("n_test"),
     )
+
+
+def count_columns(counts) -> list:
+    """A collected ``split_counts`` row as three BIGINT literal columns.
+
+    Used to put the split sizes beside another one-row result without
+    joining two single-row tables.
+    """
+    return [F.lit(int(counts[c])).cast("bigint").alias(c) for c in ("n_train", "n_validation", "n_test")]
