@@ -15,7 +15,7 @@ from reelrank.operators import appends, candidates as cand, scoring, splits
 from reelrank.plans import recommending
 from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.splitting import SEED_TABLE_SQL
-from reelrank.plans.storage import append_table, new_folder
+from reelrank.plans.storage import append_table, new_folder, shared_root
 from reelrank.sources import tables
 
 
@@ -46,6 +46,7 @@ def apply_events(events: DataFrame, seed_path: str, ratings_path: str, split: st
     batch appends nothing. Earlier files are never rewritten.
     """
     spark = events.sparkSession
+    shared_root(spark)
     routed = appends.route_events(events, split)
     done = _applied_ids(spark, [seed_path, ratings_path])
     if done is not None:
