@@ -35,3 +35,32 @@ def test_fold_in_items_mirrors_users(spark):
     expected = np.linalg.solve(x.T @ x + 0.5 * 2 * np.eye(2), np.array([4.0, 2.0]) @ x)
     assert got[10][0] == 2
     np.testing.assert_allclose(got[10][1], expected, rtol=1e-9)
+
+
+def test_sweeps_match_a_direct_alternation(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(u), int(i), float(rng.integers(1, 6))) for u in range(6) for i in range(5) if rng.random() < 0.7]
+    rows.append((9, 99, 4.0))  # item 99 has no start factors, so user 9 never gets any
+    start = {i: rng.normal(size=2) for i in range(5)}
+    training = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    itf = spark.createDataFrame([(i, v.tolist()) for i, v in start.items()], "id bigint, features array<double>")
+    got = {(r.side, r.id): np.array(r.features) for r in solve.als_sweeps(training, itf, 0.2, 2, 2).collect()}
+
+    items = dict(start)
+    for _ in range(2):
+        users = {}
+        for u in {r[0] for r in rows}:
+            used = [(i, r) for uu, i, r in rows if uu == u and i in items]
+            if used:
+                y = np.array([items[i] for i, _ in used])
+                users[u] = np.linalg.solve(y.T @ y + 0.2 * len(used) * np.eye(2), np.array([r for _, r in used]) @ y)
+        items = {}
+        for i in {r[1] for r in rows}:
+            used = [(u, r) for u, ii, r in rows if ii == i and u in users]
+            if used:
+                x = np.array([users[u] for u, _ in used])
+                items[i] = np.linalg.solve(x.T @ x + 0.2 * len(used) * np.eye(2), np.array([r for _, r in used]) @ x)
+    expected = {("user", u): v for u, v in users.items()} | {("item", i): v for i, v in items.items()}
+    assert sorted(got) == sorted(expected)
+    for key, value in expected.items():
+        np.testing.assert_allclose(got[key], value, rtol=1e-8)
