@@ -207,13 +207,18 @@ def history_for_requests(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def export_history_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One JSON array of history records per requesting user, written to a folder."""
+    """Every requesting user's enriched history as JSON.
+
+    Writes the history as JSON documents of about a thousand records each
+    (``out/documents``, one document per line, ``user_id`` and ``page``
+    inside), straight from the page aggregate, so no task ever holds a
+    heavy user's whole history. Returns ``user_id, n, json`` with each
+    user's complete array, computed when the caller reads it.
+    """
     requests = tables.rec_requests(spark, folder).select("user_id")
-    arrays = export.unordered_arrays(histories_for(spark, folder, requests), requests, "rating")
     path = out or new_folder(spark, "histories_json")
-    staged = write_table(arrays, f"{path}/table")
-    export.write_documents(staged, f"{path}/documents")
-    return staged
+    export.write_pages(export.history_pages(histories_for(spark, folder, requests), "rating"), f"{path}/documents")
+    return export.arrays_from_pages(export.history_pages(histories_for(spark, folder, requests), "rating"), requests)
 
 
 # Reference SQL (DuckDB dialect) for the recommendation and history answers.

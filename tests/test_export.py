@@ -36,7 +36,20 @@ def test_unordered_arrays_hold_every_row(spark):
         schema,
     )
     users = spark.createDataFrame([(7,)], "user_id int")
-    (r,) = export.unordered_arrays(rows, users, salts=8).collect()
+    pages = export.history_pages(rows, "rating", page_records=40)
+    assert pages.count() == 8  # ceil(301 / 40)
+    assert max(r.n for r in pages.collect()) < 80
+    (r,) = export.arrays_from_pages(pages, users).collect()
     docs = json.loads(r.json)
     assert r.n == len(docs) == 301
     assert sorted(d["rating"] for d in docs if d["id"] == "1") == ["1.0", "NaN"]
+
+
+def test_pages_are_valid_documents(spark, tmp_path):
+    schema = "user_id int, item_id int, title string, year string, poster string, plot string, rating double"
+    rows = spark.createDataFrame([(u, i, None, None, None, "p", 1.0) for u in (1, 2) for i in range(25)], schema)
+    export.write_pages(export.history_pages(rows, "rating", page_records=10), str(tmp_path / "docs"))
+    lines = [json.loads(line) for f in (tmp_path / "docs").glob("part-*") for line in f.read_text().splitlines()]
+    assert {d["user_id"] for d in lines} == {1, 2}
+    assert all(0 <= d["page"] < 3 for d in lines)
+    assert sum(len(d["items"]) for d in lines) == 50
