@@ -143,14 +143,18 @@ def top_k_all_users(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def export_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One JSON array of recommendation records per requesting user, written to a folder."""
+    """One JSON array of recommendation records per requesting user, written to a folder.
+
+    The enriched rows are stored once (``out/rows``); the per-user arrays
+    (at most k records each) are built from them, written as one document
+    per line (``out/documents``) and returned, so scoring runs only once.
+    """
     requests = tables.rec_requests(spark, folder).select("user_id")
-    recs = recommend_users(spark, folder, requests)
-    arrays = export.ranked_arrays(recs, requests)
     path = out or new_folder(spark, "recommendations_json")
-    staged = write_table(arrays, f"{path}/table")
-    export.write_documents(staged, f"{path}/documents")
-    return staged
+    recs = write_table(recommend_users(spark, folder, requests), f"{path}/rows")
+    arrays = export.ranked_arrays(recs, requests)
+    export.write_documents(arrays, f"{path}/documents")
+    return arrays
 
 
 def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:

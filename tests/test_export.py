@@ -53,3 +53,26 @@ def test_pages_are_valid_documents(spark, tmp_path):
     assert {d["user_id"] for d in lines} == {1, 2}
     assert all(0 <= d["page"] < 3 for d in lines)
     assert sum(len(d["items"]) for d in lines) == 50
+
+
+def test_exports_agree_with_the_row_answers(spark, small):
+    from reelrank.plans import recommending
+
+    recs = recommending.batch_recommend(spark, small).collect()
+    arrays = {r.user_id: r for r in recommending.export_json(spark, small).collect()}
+    by_user = {}
+    for r in sorted(recs, key=lambda r: (r.user_id, r.rank)):
+        by_user.setdefault(r.user_id, []).append(r)
+    for user, row in arrays.items():
+        docs = json.loads(row.json)
+        expected = by_user.get(user, [])
+        assert row.n == len(docs) == len(expected)
+        assert [d["id"] for d in docs] == [str(r.item_id) for r in expected]
+        assert [float(d["rating"]) for d in docs] == [r.score for r in expected]
+
+    history = recommending.history_for_requests(spark, small).collect()
+    exported = {r.user_id: json.loads(r.json) for r in recommending.export_history_json(spark, small).collect()}
+    assert sum(len(v) for v in exported.values()) == len(history)
+    assert sorted((u, d["id"]) for u, docs in exported.items() for d in docs) == sorted(
+        (r.user_id, str(r.item_id)) for r in history
+    )
