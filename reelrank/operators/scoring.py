@@ -184,7 +184,10 @@ def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTE
         return []
     n_blocks = max(1, math.ceil(n_items * (rank + 1) * 8 / max_block_bytes))
     keyed = items.select(F.col("item_id").cast("int").alias("item_id"), "features")
-    bounds = keyed.approxQuantile("item_id", [i / n_blocks for i in range(1, n_blocks)], 0.0) if n_blocks > 1 else []
+    # Block edges need only be near even: the blocks are merged exactly, so
+    # a small rank error keeps the quantile sketch small on a large catalog.
+    probs = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = sorted(set(keyed.approxQuantile("item_id", probs, 0.001))) if n_blocks > 1 else []
     edges = [None, *bounds, None]
     blocks = []
     for lo, hi in zip(edges[:-1], edges[1:]):
