@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from reelrank.operators import scoring
 from reelrank.plans import evaluation, recommending, splitting
+from reelrank.sources import tables
 
 
 def plan(df) -> str:
@@ -37,3 +39,19 @@ def test_error_metrics_aggregate_pairs_before_joining(spark, small):
     text = plan(evaluation.validation_rmse(spark, small))
     assert text.count("HashAggregate") >= 4  # partial and final, per pair and overall
     assert "ArrowEvalPython" not in text
+
+
+def test_item_blocks_share_one_shuffle_of_users(spark, small):
+    items = recommending.candidate_factors(recommending.candidates(spark, small), tables.item_factors(spark, small))
+    blocks = scoring.item_blocks(items, max_block_bytes=2_000)
+    assert len(blocks) > 1
+    ranked = scoring.top_k_with_blocks(tables.user_factors(spark, small), blocks, 50)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    # Every block scores the same hashed user rows: one shuffle, reused.
+    assert "ReusedExchange" in text
+    assert text.count("MapInPandas") == len(blocks)
