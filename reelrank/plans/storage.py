@@ -3,8 +3,10 @@
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can
 reach (HDFS, object storage, a shared mount); job outputs, stream
 checkpoints and lineage checkpoints all go below it. Only when the session
-has no such setting (a local session, as in tests) is a fresh local folder
-created and set as the checkpoint folder.
+has no such setting and runs in one process (a local session, as in tests)
+is a fresh local folder created and set as the checkpoint folder; a cluster
+session without the setting is refused, since its executors would each
+write to a disk of their own.
 """
 
 from __future__ import annotations
@@ -18,16 +20,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder only when unset."""
+    """The session's checkpoint folder; a local session without one gets a new local folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    try:
-        root = spark.conf.get(CHECKPOINT_KEY, None)
-    except Exception:
-        root = None
+    root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="reelrank-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
@@ -47,6 +48,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Cuts the lineage, so a lost executor costs a reread instead of a
+    recomputation, and gives the planner the true size of the rows.
+    """
+    return write_table(df, new_folder(df.sparkSession, name))
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path``; earlier files are never rewritten."""
     df.write.mode("append").parquet(path)
