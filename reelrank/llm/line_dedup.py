@@ -10,9 +10,11 @@ batches; lines themselves are never joined or compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,40 +23,51 @@ from reelrank.llm import perfect_hash
 from reelrank.plans import storage
 
 MIN_CHARS = 10
-SPACES = " \t\n\x0b\x0c\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARD_LINES = 50_000
 SPREAD = 8
 
 
+def _hash_lines(docs: Iterator[pd.DataFrame], min_chars: int) -> Iterator[pd.DataFrame]:
+    for batch in docs:
+        ids, numbers, hashes = [], [], []
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for number, line in enumerate((text or "").encode().lower().split(b"\n")):
+                key = line.strip()
+                # A character has one to four bytes, so most lines need no decoding.
+                if len(key) >= min_chars and (len(key) >= 4 * min_chars or len(key.decode()) >= min_chars):
+                    ids.append(doc_id)
+                    numbers.append(number)
+                    hashes.append(xxhash.xxh3_128_digest(key))
+        pairs = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+        yield pd.DataFrame({
+            "doc_id": np.array(ids, np.int64), "line_no": np.array(numbers, np.int32),
+            "address": pairs[:, 0], "fingerprint": pairs[:, 1],
+        })
+
+
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, line_no, address, fingerprint`` of every line long enough to be deduplicated.
 
-    A line's key has no white space at its ends and A-Z in lower case. The
-    two 64-bit hashes of the key use different seeds.
+    A line's key has no ASCII white space at its ends and A-Z in lower case;
+    ``address`` and ``fingerprint`` are the halves of its 128-bit hash.
     """
-    key = F.translate(F.btrim("line", F.lit(SPACES)), UPPER, LOWER)
-    return (
-        docs.where("doc_id IS NOT NULL")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", key.alias("key"))
-        .where(F.char_length("key") >= min_chars)
-        .select("doc_id", "line_no", F.xxhash64("key").alias("address"), F.xxhash64(F.lit(1), "key").alias("fingerprint"))
-    )
+    schema = "doc_id long, line_no int, address long, fingerprint long"
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    return texts.mapInPandas(partial(_hash_lines, min_chars=min_chars), schema)
 
 
 def _build_shard(lines: pd.DataFrame) -> pd.DataFrame:
     address, fingerprint = (lines[c].to_numpy().view(np.uint64) for c in ("address", "fingerprint"))
-    levels = perfect_hash.build(address, fingerprint)
-    order = np.argsort(perfect_hash.index(levels, address, fingerprint))
+    packed = perfect_hash.build(address, fingerprint)
+    order = np.argsort(perfect_hash.index(packed, address, fingerprint))
     arrays = {c: [lines[c].to_numpy(np.int64)[order].tobytes()] for c in ("fingerprint", "copies", "first_id")}
-    return pd.DataFrame({"shard": lines["shard"].iloc[:1].to_numpy(), "levels": [levels]} | arrays)
+    return pd.DataFrame({"shard": lines["shard"].iloc[:1].to_numpy(), "perfect_hash": [packed]} | arrays)
 
 
 def repeated_line_index(lines: DataFrame, shard_lines: int = SHARD_LINES) -> DataFrame:
     """The shards over lines found in two or more documents, about ``shard_lines`` lines each.
 
-    Columns: ``shard``, ``levels`` (the perfect hash) and the packed int64
+    Columns: ``shard``, ``perfect_hash`` and the packed int64
     arrays ``fingerprint``, ``copies`` and ``first_id``.
     """
     repeated = storage.stored(
@@ -66,7 +79,7 @@ def repeated_line_index(lines: DataFrame, shard_lines: int = SHARD_LINES) -> Dat
     )
     shards = repeated.count() // shard_lines + 1
     shard = F.pmod("address", F.lit(shards)).alias("shard")
-    schema = "shard long, levels array<binary>, fingerprint binary, copies binary, first_id binary"
+    schema = "shard long, perfect_hash binary, fingerprint binary, copies binary, first_id binary"
     return storage.stored(
         repeated.select(shard, "*").groupBy("shard").applyInPandas(_build_shard, schema), "line-index"
     ).withColumn("shards", F.lit(shards))
@@ -74,17 +87,17 @@ def repeated_line_index(lines: DataFrame, shard_lines: int = SHARD_LINES) -> Dat
 
 def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows come sorted by shard, and in each shard the arrays come before the probes."""
-    shard = levels = fingerprints = first_ids = None
+    shard = packed = fingerprints = first_ids = None
     for batch in batches:
         for number, rows in batch.groupby("shard", sort=False):
-            if rows["levels"].iloc[0] is not None:
+            if rows["perfect_hash"].iloc[0] is not None:
                 head, rows = rows.iloc[0], rows.iloc[1:]
-                shard, levels = number, list(head["levels"])
+                shard, packed = number, head["perfect_hash"]
                 fingerprints, first_ids = (np.frombuffer(head[c], np.int64) for c in ("fingerprints", "first_ids"))
             if not len(rows) or number != shard:
                 continue
             address, mark, doc = (rows[c].to_numpy(np.int64) for c in ("address", "fingerprint", "doc_id"))
-            at = perfect_hash.index(levels, address.view(np.uint64), mark.view(np.uint64))
+            at = perfect_hash.index(packed, address.view(np.uint64), mark.view(np.uint64))
             drop = (at >= 0) & (fingerprints[at] == mark) & (first_ids[at] != doc)
             yield pd.DataFrame({"doc_id": doc[drop], "line_no": rows["line_no"].to_numpy(np.int32)[drop]})
 
@@ -105,14 +118,14 @@ def repeated_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
     arrays = index.select(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<long>")).alias("part"),
-        "levels", F.col("fingerprint").alias("fingerprints"), F.col("first_id").alias("first_ids"),
+        "perfect_hash", F.col("fingerprint").alias("fingerprints"), F.col("first_id").alias("first_ids"),
         # Filled in so that the columns stay integers in pandas.
         *(F.lit(0).cast("long").alias(c) for c in ("address", "fingerprint", "doc_id")), F.lit(0).alias("line_no"),
     )
     return (
         arrays.unionByName(probes, allowMissingColumns=True)
         .repartition("shard", "part")
-        .sortWithinPartitions("part", "shard", F.col("levels").isNull())
+        .sortWithinPartitions("part", "shard", F.col("perfect_hash").isNull())
         .withColumn("shard", F.col("shard") * SPREAD + F.col("part"))
         .mapInPandas(_probe, "doc_id long, line_no int")
     )
@@ -143,8 +156,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
         dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped")), "dropped-lines"
     ).withColumnRenamed("doc_id", "_doc_id")
     text = F.coalesce("text", F.lit(""))
+    # Documents with repeated lines are as many as the corpus makes them, so they are never broadcast.
     docs = docs.drop("n_lines", "n_dropped")
-    joined = docs.withColumn("text", text).join(numbers, F.col("doc_id") == F.col("_doc_id"), "left")
+    joined = docs.withColumn("text", text).join(numbers.hint("merge"), F.col("doc_id") == F.col("_doc_id"), "left")
     return joined.select(
         *(_without("text", "_dropped").alias(c) if c == "text" else F.col(c) for c in docs.columns),
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),

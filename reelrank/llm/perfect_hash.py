@@ -19,9 +19,12 @@ def _slots(keys: np.ndarray, more: np.ndarray, level: int, size: int) -> np.ndar
     return (mixed % np.uint64(size)).astype(np.int64)
 
 
-def build(keys: np.ndarray, more: np.ndarray) -> list[bytes]:
-    """The levels for distinct pairs of ``keys`` and ``more`` (both uint64), as packed bits."""
-    levels = []
+def build(keys: np.ndarray, more: np.ndarray) -> bytes:
+    """The hash of distinct pairs of ``keys`` and ``more`` (both uint64), packed.
+
+    The bytes hold the number of levels, the levels' lengths and their bits.
+    """
+    levels: list[bytes] = []
     while len(keys):
         size = 16 * (len(keys) // 8 + 1)
         slots = _slots(keys, more, len(levels), size)
@@ -29,15 +32,21 @@ def build(keys: np.ndarray, more: np.ndarray) -> list[bytes]:
         levels.append(np.packbits(alone).tobytes())
         left = ~alone[slots]
         keys, more = keys[left], more[left]
-    return levels
+    head = np.array([len(levels), *map(len, levels)], np.int64)
+    return head.tobytes() + b"".join(levels)
+
+
+def _levels(packed: bytes) -> list[np.ndarray]:
+    count = int(np.frombuffer(packed, np.int64, 1)[0])
+    ends = np.cumsum(np.frombuffer(packed, np.int64, count, 8))
+    return np.split(np.frombuffer(packed, np.uint8, offset=8 * (count + 1)), ends[:-1]) if count else []
 
 
-def index(levels: list[bytes], keys: np.ndarray, more: np.ndarray) -> np.ndarray:
+def index(packed: bytes, keys: np.ndarray, more: np.ndarray) -> np.ndarray:
     """Each key's index; a key outside the set gets -1 or any index."""
     found = np.full(len(keys), -1, np.int64)
     open_keys, before = np.arange(len(keys)), 0
-    for level, packed in enumerate(levels):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+    for level, bits in enumerate(map(np.unpackbits, _levels(packed))):
         ranks = np.cumsum(bits, dtype=np.int64)
         slots = _slots(keys[open_keys], more[open_keys], level, len(bits))
         hit = bits[slots] == 1
