@@ -90,4 +90,6 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, threshold: floa
 
 def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; documents without an id stay."""
-    return docs.join(leaks(docs, items).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # As many as the corpus makes them, so they are never broadcast.
+    leaked = leaks(docs, items).select("doc_id").hint("merge")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

@@ -158,4 +158,6 @@ def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BI
     """
     classes = near_duplicates(docs, words, max_bits)
     dropped = classes.where("component_id IS NOT NULL AND doc_id IS DISTINCT FROM component_id").select("doc_id").distinct()
+    # As many as the corpus makes them, so they are never broadcast.
+    dropped = dropped.hint("merge")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
