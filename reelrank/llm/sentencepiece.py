@@ -23,7 +23,9 @@ from reelrank.llm import words
 
 SPACE = "▁"
 #: Bytes of distinct words that are encoded together.
-TOGETHER = 1 << 18
+TOGETHER = 1 << 15
+#: Documents that a task holds in numpy at a time.
+ROWS = 1000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -93,13 +95,14 @@ def _encode_words(data: np.ndarray, begins: np.ndarray, pieces: Pieces) -> tuple
     longest = min(pieces.longest, int((ends - begins).max()))
     # Edges by length and first byte; a single byte always is one, a last resort.
     edge_id = np.full((longest + 1, size), -1, np.int32)
-    edge_score = np.full((longest + 1, size), -np.inf)
+    edge_score = np.full((longest + 1, size), -np.inf, np.float32)
     edge_id[1], edge_score[1] = pieces.byte_ids[data], pieces.byte_score
+    room = np.arange(size)
     for length in range(1, longest + 1):
-        starts = np.flatnonzero(left >= length)
-        wanted = hashes.of(starts, starts + length)
-        likely = pieces.leading[wanted >> np.uint64(44)]
-        starts, wanted = starts[likely], wanted[likely]
+        room = room[left[room] >= length]
+        wanted = hashes.of(room, room + length)
+        likely = np.flatnonzero(pieces.leading[wanted >> np.uint64(44)])
+        starts, wanted = room[likely], wanted[likely]
         place = np.searchsorted(pieces.hashes, wanted).clip(max=len(pieces.hashes) - 1)
         hit = pieces.hashes[place] == wanted
         edge_id[length, starts[hit]], edge_score[length, starts[hit]] = pieces.ids[place[hit]], pieces.scores[place[hit]]
@@ -135,7 +138,7 @@ def encode(texts: pa.Array, pieces: Pieces) -> pa.Array:
     """The piece ids of every text, as lists; a null or empty text has none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     lists, lengths = [], np.zeros(len(texts), np.int64)
-    for data, begins, owners in words.pieces(texts, 1 << 40, 1 << 22):
+    for data, begins, owners in words.pieces(texts, 1 << 40, 1 << 21):
         # Every text that isn't empty gets the space that begins its first word.
         begins_full, owners_full = begins[np.diff(begins, append=len(data)) > 0], owners[np.diff(begins, append=len(data)) > 0]
         if not len(begins_full):
@@ -183,12 +186,18 @@ def decode(ids: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(moved.astype(np.int64)), pa.py_buffer(data[keep])]).cast(pa.large_string())
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode_documents(docs: DataFrame, table: DataFrame) -> DataFrame:
     """``doc_id, piece_ids, n_pieces`` of every document's whole text."""
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(table))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": encode(batch["text"], pieces.value)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -201,7 +210,7 @@ def decode_documents(encoded: DataFrame, table: DataFrame) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(load_pieces(table))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             yield batch.append_column("text", decode(batch["piece_ids"], pieces.value).cast(pa.string()))
 
     encoded = encoded.drop("text")
