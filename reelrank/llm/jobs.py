@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontaminate, language_id, language_model, line_dedup, quality, sentencepiece, simhash, toxicity
+from reelrank.llm import decontaminate, language_id, language_model, line_dedup, quality, repeats, sentencepiece, simhash, toxicity
 from reelrank.llm import exact_dedup as digests
 from reelrank.plans import storage
 
@@ -83,6 +83,13 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte counts and the digest of what is left without passages of earlier documents."""
+    cut = repeats.cut_repeats(table(spark, folder, "documents"))
+    n_bytes = (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes")
+    return cut.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with the share of its shingles that the document holds."""
     return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -14,12 +14,13 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reelrank.llm import perfect_hash
+from reelrank.llm.words import slices
 from reelrank.plans import storage
 
 MIN_CHARS = 10
@@ -27,11 +28,11 @@ SHARD_LINES = 50_000
 SPREAD = 8
 
 
-def _hash_lines(docs: Iterator[pd.DataFrame], min_chars: int) -> Iterator[pd.DataFrame]:
-    for batch in docs:
+def _hash_lines(docs: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(docs):
         ids, numbers, hashes = [], [], []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            for number, line in enumerate((text or "").encode().lower().split(b"\n")):
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for number, line in enumerate((text.as_py() or "").encode().lower().split(b"\n")):
                 key = line.strip()
                 # A character has one to four bytes, so most lines need no decoding.
                 if len(key) >= min_chars and (len(key) >= 4 * min_chars or len(key.decode()) >= min_chars):
@@ -39,8 +40,8 @@ def _hash_lines(docs: Iterator[pd.DataFrame], min_chars: int) -> Iterator[pd.Dat
                     numbers.append(number)
                     hashes.append(xxhash.xxh3_128_digest(key))
         pairs = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
-        yield pd.DataFrame({
-            "doc_id": np.array(ids, np.int64), "line_no": np.array(numbers, np.int32),
+        yield pa.record_batch({
+            "doc_id": pa.array(ids, pa.int64()), "line_no": pa.array(numbers, pa.int32()),
             "address": pairs[:, 0], "fingerprint": pairs[:, 1],
         })
 
@@ -53,7 +54,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     schema = "doc_id long, line_no int, address long, fingerprint long"
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    return texts.mapInPandas(partial(_hash_lines, min_chars=min_chars), schema)
+    return texts.mapInArrow(partial(_hash_lines, min_chars=min_chars), schema)
 
 
 def _build_shard(lines: pd.DataFrame) -> pd.DataFrame:
@@ -131,15 +132,17 @@ def repeated_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, numbers: pd.Series) -> pd.Series:
-    def kept(text: str, numbers: np.ndarray | None) -> str:
-        if numbers is None:
-            return text
-        drop = set(numbers.tolist())
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop)
-
-    return pd.Series([kept(t, n) for t, n in zip(text, numbers)], dtype=object)
+def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        texts = []
+        for text, numbers in zip(batch["text"], batch["_dropped"]):
+            if numbers.is_valid:
+                drop = set(numbers.as_py())
+                texts.append("\n".join(line for i, line in enumerate(text.as_py().split("\n")) if i not in drop))
+            else:
+                texts.append(text.as_py())
+        at = batch.schema.get_field_index("text")
+        yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns(["_dropped"])
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -159,8 +162,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     # Documents with repeated lines are as many as the corpus makes them, so they are never broadcast.
     docs = docs.drop("n_lines", "n_dropped")
     joined = docs.withColumn("text", text).join(numbers.hint("merge"), F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.select(
-        *(_without("text", "_dropped").alias(c) if c == "text" else F.col(c) for c in docs.columns),
+    counted = joined.select(
+        *docs.columns,
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        "_dropped",
     )
+    return counted.mapInArrow(_cut_lines, counted.drop("_dropped").schema)

@@ -139,7 +139,7 @@ def score(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> DataFrame:
     probability = learn(docs, labels, rows)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": probability(batch["text"])})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -151,7 +151,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFra
     probability = learn(docs, labels)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches):
             yield batch.filter(pa.array(probability(batch["text"]) >= least))
 
     return docs.mapInArrow(kept, docs.schema)

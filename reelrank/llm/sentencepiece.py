@@ -24,8 +24,6 @@ from reelrank.llm import words
 SPACE = "▁"
 #: Bytes of distinct words that are encoded together.
 TOGETHER = 1 << 15
-#: Documents that a task holds in numpy at a time.
-ROWS = 1000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -186,18 +184,12 @@ def decode(ids: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(moved.astype(np.int64)), pa.py_buffer(data[keep])]).cast(pa.large_string())
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS):
-            yield batch.slice(start, ROWS)
-
-
 def encode_documents(docs: DataFrame, table: DataFrame) -> DataFrame:
     """``doc_id, piece_ids, n_pieces`` of every document's whole text."""
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(table))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in words.slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": encode(batch["text"], pieces.value)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -210,7 +202,7 @@ def decode_documents(encoded: DataFrame, table: DataFrame) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(load_pieces(table))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in words.slices(batches):
             yield batch.append_column("text", decode(batch["piece_ids"], pieces.value).cast(pa.string()))
 
     encoded = encoded.drop("text")

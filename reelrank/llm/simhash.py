@@ -16,11 +16,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import components
+from reelrank.llm.words import slices
 from reelrank.plans import storage
 
 SHINGLE_WORDS = 3
@@ -57,11 +59,13 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint`` (a long) of every document."""
 
-    @F.pandas_udf("long")
-    def of(text: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in text], dtype="int64")
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            prints = pa.array([fingerprint(t.as_py(), words) for t in batch["text"]], pa.int64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(of, f"doc_id {id_type}, fingerprint long")
 
 
 def segment_counts(bits: Column) -> Column:

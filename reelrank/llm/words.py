@@ -39,6 +39,13 @@ class Hashes:
         return mixed ^ (mixed >> np.uint64(32))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches' rows, at most ``rows`` at a time, to bound what a task unpacks."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def pieces(texts: pa.Array, longest: int = 1 << 20, together: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The texts' UTF-8 bytes in order, about ``together`` bytes at a time, so memory stays bounded.
 
