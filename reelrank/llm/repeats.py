@@ -7,7 +7,11 @@ about eighteen bytes instead of one a byte. A row has the anchor's hash and
 the hash of the whole stretch that its strings cover. Where an earlier
 document has the same stretch, all of it is a repeat. Only where documents
 share an anchor but not the stretch, at the edges of a repeated passage, are
-single strings compared.
+single strings compared, and of these only where the shared part is at least
+17 bytes longer than the anchor on one side, as every shared string makes it.
+
+What a document shares with an earlier one of the same batch is settled
+there, so a passage that most documents hold sends few rows under its hash.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm import words
@@ -24,11 +28,30 @@ from reelrank.plans import storage
 
 LENGTH = 50
 PART = 16
+#: A string has this many bytes before or after its anchor, at the least.
+SIDE = (LENGTH - PART) // 2
+
+
+def _settled(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id has the same key in this batch."""
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order].view(np.int64), prepend=~keys[order][:1].view(np.int64)) != 0)
+    least = np.minimum.reduceat(docs[order], firsts) if len(keys) else docs
+    settled = np.zeros(len(keys), bool)
+    settled[order] = docs[order] > np.repeat(least, np.diff(firsts, append=len(keys)))
+    return settled
+
+
+def _spread(keys: np.ndarray, settled: np.ndarray) -> pa.Array:
+    """The keys, with settled rows under keys of their own so that they go to all tasks."""
+    own = np.arange(len(keys), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return pa.array(np.where(settled, keys ^ own, keys).view(np.int64))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     low_bits = np.uint64((1 << 28) - 1)
     for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for data, begins, owners in words.pieces(batch["text"], 1 << 27):
             if len(data) < LENGTH:
                 continue
@@ -41,28 +64,38 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.append(begins[1:], len(data))
             room = np.repeat(ends, ends - begins)[: len(least)] - at[: len(least)]
             starts = np.flatnonzero(room >= LENGTH)
+            if not len(starts):
+                continue
             anchors = (least[starts] & low_bits).astype(np.int64)
             firsts = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-            count, begin = np.diff(firsts, append=len(starts)), starts[firsts]
-            piece = np.searchsorted(begins, begin, "right") - 1
+            count, begin, anchor = np.diff(firsts, append=len(starts)), starts[firsts], anchors[firsts]
+            piece, end = np.searchsorted(begins, begin, "right") - 1, begin + count + LENGTH - 1
+            stretch = hashes.of(begin, end)
+            docs = doc_ids[owners[piece]]
+            settled = _settled(stretch, docs)
+            before = hashes.of(np.maximum(anchor - SIDE, begins[piece]), anchor) & np.uint64(0xFFFF)
+            after = hashes.of(anchor, np.minimum(anchor + PART + SIDE, ends[piece])) & np.uint64(0xFFFF)
             yield pa.record_batch({
-                "anchor": parts[anchors[firsts]].view(np.int64),
-                "stretch": hashes.of(begin, begin + count + LENGTH - 1).astype(np.uint32).view(np.int32),
-                "doc_id": batch["doc_id"].take(pa.array(owners[piece])),
-                "start": (begin - begins[piece]).astype(np.int32), "strings": count.astype(np.int32),
+                "anchor": _spread(parts[anchor], settled), "stretch": stretch.astype(np.uint32).view(np.int32),
+                "before": before.astype(np.uint16).view(np.int16), "after": after.astype(np.uint16).view(np.int16),
+                "doc_id": docs, "start": (begin - begins[piece]).astype(np.int32), "strings": count.astype(np.int16), "settled": settled,
             })
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of the stretches in ``edges``, by two hashes."""
-    for batch in words.slices(batches):
-        for doc_id, text, edges in zip(batch["doc_id"], batch["text"], batch["edges"]):
+    """Every string of the stretches in ``edges`` by its hash."""
+    for batch in words.slices(batches, 200):
+        strings, docs, places = [], [], []
+        for doc_id, text, edges in zip(batch["doc_id"].to_pylist(), batch["text"], batch["edges"]):
             hashes = words.Hashes(np.frombuffer(text.as_py().encode(), np.uint8))
             starts = np.concatenate([np.arange(e["start"], e["start"] + e["strings"]) for e in edges.as_py()])
-            yield pa.record_batch({
-                "string": hashes.of(starts, starts + LENGTH).view(np.int64),
-                "doc_id": pa.repeat(doc_id, len(starts)), "start": starts.astype(np.int32),
-            })
+            strings.append(hashes.of(starts, starts + LENGTH))
+            docs.append(np.full(len(starts), doc_id))
+            places.append(starts.astype(np.int32))
+        if strings:
+            keys, ids = np.concatenate(strings), np.concatenate(docs)
+            settled = _settled(keys, ids)
+            yield pa.record_batch({"string": _spread(keys, settled), "doc_id": ids, "start": np.concatenate(places), "settled": settled})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,20 +119,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, strings``: runs of string starts whose strings an earlier document holds too."""
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    found = rows.mapInArrow(_stretches, "anchor long, stretch int, doc_id long, start int, strings int")
+    found = rows.mapInArrow(
+        _stretches, "anchor long, stretch int, before short, after short, doc_id long, start int, strings short, settled boolean"
+    )
     anchor, stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch", "strings")
+
+    def several(side: str) -> Column:
+        same = Window.partitionBy("anchor", "whole", side)
+        return F.min("doc_id").over(same) < F.max("doc_id").over(same)
+
     shared = storage.stored(
-        found.withColumn("first_id", F.min("doc_id").over(stretch))
+        found.withColumn("whole", F.col("settled") | (F.min("doc_id").over(stretch) < F.col("doc_id")))
         .withColumn("kinds", F.min("stretch").over(anchor) != F.max("stretch").over(anchor))
-        .where("first_id < doc_id OR kinds")
-        .select("doc_id", "start", "strings", (F.col("first_id") < F.col("doc_id")).alias("whole")),
+        .where("whole OR kinds")
+        .withColumns({"same_before": several("before"), "same_after": several("after")})
+        .where("whole OR same_before OR same_after")
+        .select("doc_id", "start", F.col("strings").cast("int").alias("strings"), "whole"),
         "shared-stretches",
     )
     edges = shared.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("edges"))
-    strings = rows.join(edges.hint("merge"), "doc_id").mapInArrow(_strings, "string long, doc_id long, start int")
+    strings = rows.join(edges.hint("merge"), "doc_id").mapInArrow(_strings, "string long, doc_id long, start int, settled boolean")
     first = F.min("doc_id").over(Window.partitionBy("string"))
-    single = strings.withColumn("first_id", first).where("first_id < doc_id").select("doc_id", "start", F.lit(1).alias("strings"))
-    return shared.where("whole").select("doc_id", "start", "strings").union(single)
+    single = strings.withColumn("first_id", first).where("settled OR first_id < doc_id")
+    return shared.where("whole").select("doc_id", "start", "strings").union(single.select("doc_id", "start", F.lit(1).alias("strings")))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
