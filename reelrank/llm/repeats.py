@@ -1,14 +1,14 @@
 """Cut passages that an earlier document holds, to the byte.
 
-Every string of ``LENGTH`` bytes has an anchor: the start of its 16-byte part
+Every string of ``LENGTH`` bytes has an anchor: the start of its 12-byte part
 with the smallest hash. Equal strings have equal anchors wherever they stand,
 and neighbouring strings mostly share one, so a document sends one row for
-about eighteen bytes instead of one a byte. A row has the anchor's hash and
+about twenty bytes instead of one a byte. A row has the anchor's hash and
 the hash of the whole stretch that its strings cover. Where an earlier
 document has the same stretch, all of it is a repeat. Only where documents
 share an anchor but not the stretch, at the edges of a repeated passage, are
 single strings compared, and of these only where the shared part is at least
-17 bytes longer than the anchor on one side, as every shared string makes it.
+19 bytes longer than the anchor on one side, as every shared string makes it.
 
 What a document shares with an earlier one of the same batch is settled
 there, so a passage that most documents hold sends few rows under its hash.
@@ -27,7 +27,7 @@ from reelrank.llm import words
 from reelrank.plans import storage
 
 LENGTH = 50
-PART = 16
+PART = 12
 #: A string has this many bytes before or after its anchor, at the least.
 SIDE = (LENGTH - PART) // 2
 
@@ -42,10 +42,9 @@ def _settled(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return settled
 
 
-def _spread(keys: np.ndarray, settled: np.ndarray) -> pa.Array:
-    """The keys, with settled rows under keys of their own so that they go to all tasks."""
-    own = np.arange(len(keys), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return pa.array(np.where(settled, keys ^ own, keys).view(np.int64))
+def _spread(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """The keys, with row numbers in place of settled ones so that those rows go to all tasks."""
+    return np.where(settled, np.arange(len(keys)), keys.view(np.int64))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +72,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretch = hashes.of(begin, end)
             docs = doc_ids[owners[piece]]
             settled = _settled(stretch, docs)
-            before = hashes.of(np.maximum(anchor - SIDE, begins[piece]), anchor) & np.uint64(0xFFFF)
-            after = hashes.of(anchor, np.minimum(anchor + PART + SIDE, ends[piece])) & np.uint64(0xFFFF)
+            before = hashes.of(np.maximum(anchor - SIDE, begins[piece]), anchor)
+            after = hashes.of(anchor, np.minimum(anchor + PART + SIDE, ends[piece]))
+            # Nothing compares the hashes of settled rows, and zeros take no room in a shuffle.
+            stretch, before, after = (np.where(settled, np.uint64(0), h) for h in (stretch, before, after))
             yield pa.record_batch({
                 "anchor": _spread(parts[anchor], settled), "stretch": stretch.astype(np.uint32).view(np.int32),
                 "before": before.astype(np.uint16).view(np.int16), "after": after.astype(np.uint16).view(np.int16),
