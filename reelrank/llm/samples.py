@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 
 #: Numbers in a block of a summed table.
 BLOCK = 1 << 14
+#: Range of the hashes that order a sample.
+HASHES = 1 << 40
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``doc_id, text, label, place`` of up to ``rows`` documents of each label, the same ones each time.
 
-    ``labels`` has ``doc_id, label``; null labels are left out. ``place``
-    counts a label's documents from 1. Only ids are ranked; they are few enough to be sent to the tasks that read the texts.
+    ``labels`` has ``doc_id, label``; null labels are left out, and labels
+    are few. ``place`` counts a label's documents from 1 in the order of
+    their hashes. Of a frequent label only hashes low enough for about
+    ``2 * rows`` documents are ranked, so no task sorts more than that.
     """
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.where("label IS NOT NULL").withColumn("place", place).where(F.col("place") <= rows)
+    known = labels.where("label IS NOT NULL").withColumn("_hash", F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)))
+    low = F.lit(False)
+    for label, count in known.groupBy("label").count().collect():
+        low = low | ((F.col("label") == label) & (F.col("_hash") <= HASHES * min(1.0, (2 * rows + 100) / count)))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("_hash", "doc_id"))
+    chosen = known.where(low).withColumn("place", place).where(F.col("place") <= rows).drop("_hash")
     return docs.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
 
 
