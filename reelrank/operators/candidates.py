@@ -47,10 +47,11 @@ def histories(ratings: DataFrame, seed: DataFrame, users: DataFrame) -> DataFram
     """Histories of many users at once (``users.user_id``), same rule per user.
 
     User 0 reads only the seed table and every other user only the ratings
-    table. The ratings side is a left-semi join on ``user_id``; a heavy user
-    makes that key skewed, which adaptive execution splits across tasks.
+    table. The ratings side is a left-semi join on ``user_id``. Repeated users
+    do no harm there, and without a ``distinct`` adaptive execution can split
+    a heavy user's ratings over several tasks.
     """
-    wanted = users.select("user_id").distinct()
+    wanted = users.select("user_id")
     others = ratings.where(F.col("user_id") != 0).select("user_id", "item_id", "rating")
     from_ratings = others.join(wanted.where(F.col("user_id") != 0), "user_id", "left_semi")
     seed_rows = seed.select("user_id", "item_id", "rating").join(

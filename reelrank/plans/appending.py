@@ -7,6 +7,7 @@ only at the next fit.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +28,36 @@ def _seed(spark, folder):
     return splits.seed_table(tables.personal_ratings(spark, folder))
 
 
-def append_seed_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed table plus the seed user's distinct new ratings, unchecked."""
+def _grown_seed(spark: SparkSession, folder: str) -> DataFrame:
     return appends.append_seed_ratings(_seed(spark, folder), _routed(spark, folder))
 
 
-def append_ratings(spark: SparkSession, folder: str, split: str = "test") -> DataFrame:
-    """Ratings table plus other users' distinct new ratings keyed by their clock."""
+def _grown_ratings(spark: SparkSession, folder: str, split: str = "test") -> DataFrame:
     return appends.append_ratings(tables.ratings(spark, folder), _routed(spark, folder, split))
 
 
+def append_seed_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the seed user's distinct new ratings, unchecked, and return the whole seed table.
+
+    New rows go to the append-only table ``out/seed``, which belongs to the
+    stored seed table; running the job again on the same ``out`` adds nothing.
+    """
+    out = out or new_folder(spark, "appended")
+    apply_events(tables.rating_events(spark, folder), f"{out}/seed", f"{out}/ratings")
+    return appends.append_seed_ratings(_seed(spark, folder), spark.read.parquet(f"{out}/seed"))
+
+
+def append_ratings(spark: SparkSession, folder: str, split: str = "test", out: str | None = None) -> DataFrame:
+    """Append other users' distinct new ratings, keyed by their clock, and return the whole ratings table.
+
+    New rows go to the append-only table ``out/ratings``, which belongs to the
+    stored ratings table; running the job again on the same ``out`` adds nothing.
+    """
+    out = out or new_folder(spark, "appended")
+    apply_events(tables.rating_events(spark, folder), f"{out}/seed", f"{out}/ratings", split)
+    return appends.append_ratings(tables.ratings(spark, folder), spark.read.parquet(f"{out}/ratings"))
+
+
 def apply_events(events: DataFrame, seed_path: str, ratings_path: str, split: str = "test") -> DataFrame:
     """Append each event not applied before to the seed or ratings table; return the applied rows.
 
@@ -62,8 +83,10 @@ def _applied_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     for path in paths:
         try:
             frames.append(spark.read.parquet(path).select("event_id"))
-        except Exception:
-            continue
+        except AnalysisException as e:
+            # Only a table that is not there yet has no ids; any other failure must not append twice.
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
     if not frames:
         return None
     out = frames[0]
@@ -84,22 +107,22 @@ def apply_rating_events(spark: SparkSession, folder: str, out: str | None = None
 
 def candidates_after_append(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog items minus every item of the grown seed table (zero and NaN appends included)."""
-    excluded = cand.rated_items(append_seed_ratings(spark, folder))
+    excluded = cand.rated_items(_grown_seed(spark, folder))
     return recommending.candidates(spark, folder, excluded=excluded)
 
 
 def history_after_append(spark: SparkSession, folder: str, u: int = 7) -> DataFrame:
     """A user's history right after the appends."""
     if u == 0:
-        return append_seed_ratings(spark, folder)
-    rows = append_ratings(spark, folder).where(F.col("user_id") == F.lit(u))
+        return _grown_seed(spark, folder)
+    rows = _grown_ratings(spark, folder).where(F.col("user_id") == F.lit(u))
     return rows.select("user_id", "item_id", "rating")
 
 
 def split_counts_after_append(spark: SparkSession, folder: str, split: str = "test") -> DataFrame:
     """Split sizes once the events are appended (seed appends count as training rows)."""
-    grown = append_ratings(spark, folder, split).select("split_key", F.lit(False).alias("_seed"))
-    seeds = append_seed_ratings(spark, folder).select(
+    grown = _grown_ratings(spark, folder, split).select("split_key", F.lit(False).alias("_seed"))
+    seeds = _grown_seed(spark, folder).select(
         F.lit(None).cast("bigint").alias("split_key"), F.lit(True).alias("_seed")
     )
     rows = grown.unionByName(seeds)

@@ -115,6 +115,11 @@ def valid_metadata(spark: SparkSession, folder: str, out: str | None = None) ->
     return write_table(meta.rejected_documents(scanned), f"{out}/rejected")
 
 
+def metadata_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw metadata documents that fit the record rule, parsed: ``pos, id, raw, metadata``."""
+    return meta.kept_records(meta.scan_metadata(tables.meta_json(spark, folder)))
+
+
 def metadata_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Raw metadata documents to the lookup table, with kept and rejected tables beside it."""
     out = out or new_folder(spark, "metadata_refresh")

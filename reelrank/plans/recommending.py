@@ -17,7 +17,7 @@ from reelrank.operators import candidates as cand
 from reelrank.operators import export, scoring, splits
 from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.splitting import SEED_TABLE_SQL
-from reelrank.plans.storage import new_folder, write_table
+from reelrank.plans.storage import new_folder, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables
 
@@ -35,8 +35,8 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shared_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The lookup for joins against many rows: broadcast when its measured size allows."""
-    return meta.broadcast_if_bounded(_lookup(spark, folder))
+    """The lookup for joins against many rows, stored so that Spark knows its size."""
+    return stored(_lookup(spark, folder), "metadata-lookup")
 
 
 def candidates(spark: SparkSession, folder: str, excluded: DataFrame | None = None) -> DataFrame:

@@ -45,18 +45,18 @@ def read_json_lines(spark, path: str) -> DataFrame:
 
 
 def read_json_array(spark, path: str) -> DataFrame:
-    """Metadata delivered as JSON documents whose root is an array: ``pos, doc`` per element.
-
-    Each file is read whole (one task per file) and its root array is
-    exploded in order, so ``pos`` is the element's position; each element is
-    kept as its own JSON text, so one malformed element only affects itself.
-    A root that is not an array yields no rows. Large deliveries should be
-    JSON Lines or many files.
+    """Metadata delivered as JSON files whose root is an array of records, or one record: ``pos, doc``.
+
+    Spark reads a file as a stream of its elements, so its size does not
+    matter, but one file is one task: large deliveries are better split
+    into several files or sent as JSON Lines. ``doc`` is a record's
+    ``id``, ``raw`` and ``metadata`` as JSON text, where a missing field stays
+    missing and a null stays null. ``pos`` follows the order in a file. A
+    file that is not valid JSON fails the read; none of it is skipped.
     """
-    docs = spark.read.text(path, wholetext=True)
-    root = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
-    elements = docs.select(F.posexplode(root).alias("pos", "element"))
-    return elements.select(F.col("pos").cast("bigint").alias("pos"), F.to_json("element").alias("doc"))
+    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
+    records = reader.schema("id variant, raw variant, metadata variant").json(path)
+    return records.select(F.monotonically_increasing_id().alias("pos"), F.to_json(F.struct("id", "raw", "metadata")).alias("doc"))
 
 
 def scan_metadata(docs: DataFrame) -> DataFrame:
@@ -138,41 +138,14 @@ def metadata_lookup(records: DataFrame) -> DataFrame:
     return first.select("id", "_first.pos", "_first.title", "_first.year", "_first.poster", "_first.plot")
 
 
-# Largest lookup table broadcast to every task for enrichment (bytes of text).
-MAX_BROADCAST_LOOKUP_BYTES = 256 * 1024 * 1024
-
-
-def broadcast_if_bounded(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_LOOKUP_BYTES) -> DataFrame:
-    """Mark the lookup for broadcast when its measured size is at most ``max_bytes``.
-
-    The lookup has one row per metadata id, so it is bounded by the catalog,
-    not by the ratings; the check measures it (one small aggregate over the
-    lookup) rather than trusting that bound. Beyond the limit the join is
-    left to adaptive execution, which shuffles both sides and splits skewed
-    item partitions.
-    """
-    size = lookup.agg(
-        F.sum(
-            F.lit(32)
-            + F.coalesce(F.length("id"), F.lit(0))
-            + F.coalesce(F.length("title"), F.lit(0))
-            + F.coalesce(F.length("year"), F.lit(0))
-            + F.coalesce(F.length("poster"), F.lit(0))
-            + F.coalesce(F.length("plot"), F.lit(0))
-        )
-    ).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
-
-
 def enrich(rows: DataFrame, lookup: DataFrame, item_col: str = "item_id") -> DataFrame:
     """Inner-join rows to their item's first metadata record.
 
     The join key is the decimal text of the integer item id, so ids written
     with a leading zero or trailing space in the metadata never match. Adds
-    ``title, year, poster, plot``; rows without a record are dropped. Pass
-    the lookup through ``broadcast_if_bounded`` when ``rows`` is large, so
-    the rows are never shuffled by item (popular items would make that
-    shuffle skewed).
+    ``title, year, poster, plot``; rows without a record are dropped. Store
+    the lookup before joining many rows: Spark then knows its size and
+    broadcasts it where it is small, and otherwise splits popular items.
     """
     meta = lookup.select(
         F.col("id").alias("_meta_id"), "title", "year", "poster", "plot"

@@ -16,8 +16,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Main ratings: ``user_id INT, item_id INT, rating DOUBLE, ts BIGINT``."""
-    return table(spark, folder, "ratings").select(*RATING_COLUMNS)
+    """Main ratings: ``user_id INT, item_id INT, rating DOUBLE, ts BIGINT``, and ``split_key`` where it is stored."""
+    stored = table(spark, folder, "ratings")
+    return stored.select(*RATING_COLUMNS, *(c for c in stored.columns if c == "split_key"))
 
 
 def personal_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators import appends, scoring
+from reelrank.plans.storage import stored
 from reelrank.sources import metadata as meta
 from reelrank.sources import text
 
 PARSED, QUARANTINED = "parsed", "quarantined"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(df: DataFrame, out: str, checkpoint: str, partition_by: list[str], available_now: bool) -> StreamingQuery:
@@ -73,19 +76,17 @@ def apply_event_stream(
     events: DataFrame,
     out: str,
     checkpoint: str,
-    redelivery_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Route each rating event once into ``out/target=seed`` or ``out/target=ratings``.
 
-    Redeliveries repeat an ``event_id`` shortly after the first delivery;
-    they are dropped with ``dropDuplicatesWithinWatermark`` on the arrival
-    time, so deduplication state holds only ids seen within the window and
-    stays bounded however long the stream runs. The watermark is on arrival,
-    not on event time, so events that arrive days after their rating are
-    applied like any other.
+    An event counts once however late it or its redelivery comes, so there is
+    no watermark and the state holds every ``event_id`` ever seen. That is
+    one long for each event, hashed over the shuffle partitions and kept in
+    RocksDB on the executors' disks and in the checkpoint, not in memory.
     """
-    firsts = events.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["event_id"])
+    events.sparkSession.conf.set(STATE_STORE_KEY, ROCKSDB)
+    firsts = events.dropDuplicates(["event_id"])
     routed = firsts.select(
         *appends.EVENT_COLUMNS,
         F.when(F.col("user_id") == 0, F.lit(appends.SEED)).otherwise(F.lit(appends.RATINGS)).alias("target"),
@@ -113,7 +114,7 @@ def serve_request_stream(
     Answers go to ``out/batch=<id>``, replaced when a batch is replayed.
     """
     blocks = scoring.item_blocks(candidate_items)
-    lookup = meta.broadcast_if_bounded(lookup)
+    lookup = stored(lookup, "metadata-lookup")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.select(F.col("user_id").cast("bigint").alias("id")).distinct()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from reelrank.sources import metadata as meta
 
 
@@ -88,3 +90,20 @@ def test_json_array_and_lines_round_trip(spark, tmp_path):
 
     from_lines = meta.read_json_lines(spark, str(lines_dir)).orderBy("pos").collect()
     assert [json.loads(r.doc)["id"] for r in from_lines] == ["1", "1", "2"]
+
+
+def test_one_record_and_large_arrays_load_whole_and_broken_files_fail(spark, tmp_path):
+    single = tmp_path / "one.json"
+    single.write_text(document(), encoding="utf-8")
+    assert meta.kept_records(meta.scan_metadata(meta.read_json_array(spark, str(single)))).count() == 1
+
+    # Larger than one VARIANT value may be.
+    large = tmp_path / "large.json"
+    long_record = document(**{"metadata.Plot": "x" * 100_000})
+    large.write_text("[" + ",\n".join([long_record] * 1500) + "]", encoding="utf-8")
+    assert meta.read_json_array(spark, str(large)).where("length(doc) > 100000").count() == 1500
+
+    broken = tmp_path / "broken.json"
+    broken.write_text("[" + document() + ', {"id": ', encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)malformed|json"):
+        meta.read_json_array(spark, str(broken)).collect()

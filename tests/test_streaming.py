@@ -24,15 +24,19 @@ def test_event_stream_restart_applies_each_event_once(spark):
         (2, 3, 11, 3.0, 2, T0 + dt.timedelta(minutes=6)),  # redelivered after the restart
         (3, 4, 12, 5.0, 3, T0 + dt.timedelta(minutes=7)),
         (4, 5, 13, 1.0, -86_400_000, T0 + dt.timedelta(minutes=8)),  # days late in event time
+        (3, 4, 12, 5.0, 3, T0 + dt.timedelta(days=10)),  # redelivered after ten days
     ]
+    late = [(5, 6, 14, 2.0, 4, T0 - dt.timedelta(days=10)), (1, 0, 10, 4.0, 1, T0 + dt.timedelta(days=20))]
     stream = lambda: spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     spark.createDataFrame(first, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     jobs.apply_event_stream(stream(), out, ckpt).awaitTermination()
     spark.createDataFrame(second, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     jobs.apply_event_stream(stream(), out, ckpt).awaitTermination()
     jobs.apply_event_stream(stream(), out, ckpt).awaitTermination()  # nothing new: a no-op
+    spark.createDataFrame(late, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.apply_event_stream(stream(), out, ckpt).awaitTermination()
     got = sorted((r.event_id, r.target) for r in spark.read.parquet(out).collect())
-    assert got == [(1, "seed"), (2, "ratings"), (3, "ratings"), (4, "ratings")]
+    assert got == [(1, "seed"), (2, "ratings"), (3, "ratings"), (4, "ratings"), (5, "ratings")]
 
 
 def test_file_stream_parses_each_file_once(spark):
