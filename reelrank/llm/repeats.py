@@ -79,7 +79,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "anchor": _spread(parts[anchor], settled), "stretch": stretch.astype(np.uint32).view(np.int32),
                 "before": before.astype(np.uint16).view(np.int16), "after": after.astype(np.uint16).view(np.int16),
-                "doc_id": docs, "start": (begin - begins[piece]).astype(np.int32), "strings": count.astype(np.int16), "settled": settled,
+                "doc_id": docs, "start": (begin - begins[piece]).astype(np.int32), "span": ((anchor - begin) * 64 + count).astype(np.int16), "settled": settled,
             })
 
 
@@ -121,27 +121,33 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, strings``: runs of string starts whose strings an earlier document holds too."""
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     found = rows.mapInArrow(
-        _stretches, "anchor long, stretch int, before short, after short, doc_id long, start int, strings short, settled boolean"
+        _stretches, "anchor long, stretch int, before short, after short, doc_id long, start int, span short, settled boolean"
     )
-    anchor, stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch", "strings")
+    anchor, stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch", "span")
 
     def several(side: str) -> Column:
         same = Window.partitionBy("anchor", "whole", side)
         return F.min("doc_id").over(same) < F.max("doc_id").over(same)
 
+    # A span is the anchor's place in the stretch and the number of strings, packed to keep the shuffle small.
+    # Where only one side of the anchor is shared, so are only strings that lie mostly on that side.
+    place, strings = F.floor(F.col("span") / 64).cast("int"), F.col("span") % 64
+    first = F.when(F.col("whole") | F.col("same_before"), 0).otherwise(F.greatest(F.lit(0), place - SIDE + 1))
+    end = F.when(F.col("whole") | F.col("same_after"), strings).otherwise(F.least(strings, place - (LENGTH - PART - SIDE)))
     shared = storage.stored(
         found.withColumn("whole", F.col("settled") | (F.min("doc_id").over(stretch) < F.col("doc_id")))
         .withColumn("kinds", F.min("stretch").over(anchor) != F.max("stretch").over(anchor))
         .where("whole OR kinds")
         .withColumns({"same_before": several("before"), "same_after": several("after")})
         .where("whole OR same_before OR same_after")
-        .select("doc_id", "start", F.col("strings").cast("int").alias("strings"), "whole"),
+        .select("doc_id", (F.col("start") + first).alias("start"), (end - first).cast("int").alias("strings"), "whole")
+        .where("strings > 0"),
         "shared-stretches",
     )
     edges = shared.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("edges"))
-    strings = rows.join(edges.hint("merge"), "doc_id").mapInArrow(_strings, "string long, doc_id long, start int, settled boolean")
-    first = F.min("doc_id").over(Window.partitionBy("string"))
-    single = strings.withColumn("first_id", first).where("settled OR first_id < doc_id")
+    listed = rows.join(edges.hint("merge"), "doc_id").mapInArrow(_strings, "string long, doc_id long, start int, settled boolean")
+    first_id = F.min("doc_id").over(Window.partitionBy("string"))
+    single = listed.withColumn("first_id", first_id).where("settled OR first_id < doc_id")
     return shared.where("whole").select("doc_id", "start", "strings").union(single.select("doc_id", "start", F.lit(1).alias("strings")))
 
 
