@@ -128,7 +128,7 @@ def _top_k_block(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return rows[keep], cols[keep], rank[keep]
 
 
-def _scorer(item_ids_bc, item_matrix_bc, k: int):
+def _scorer(item_ids_bc, item_matrix_bc, k: int, decimals: int | None):
     def score_partitions(batches):
         item_ids = item_ids_bc.value
         matrix = item_matrix_bc.value
@@ -142,6 +142,8 @@ def _scorer(item_ids_bc, item_matrix_bc, k: int):
             for start in range(0, len(users), step):
                 block = factors[start : start + step]
                 scores = block @ matrix.T
+                if decimals is not None:
+                    scores = scores.round(decimals)
                 if excluded is not None:
                     _mask_excluded(scores, excluded[start : start + step], item_ids)
                 rows, cols, rank = _top_k_block(scores, k)
@@ -205,11 +207,12 @@ def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTE
     return blocks
 
 
-def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
+def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50, decimals: int | None = None) -> DataFrame:
     """Top k per user (``id, features``) against prepared item blocks; see ``item_blocks``.
 
     When ``users`` has a column ``exclude`` (array of item ids), those items
-    are left out of that user's ranking.
+    are left out of that user's ranking. With ``decimals``, scores are rounded
+    before they are ranked, so that equal ones tie whatever the order of summing.
     """
     spark = users.sparkSession
     if not blocks:
@@ -217,10 +220,11 @@ def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
     exclude = [F.col("exclude").cast("array<int>").alias("exclude")] if "exclude" in users.columns else []
     user_rows = users.select(F.col("id").cast("int").alias("user_id"), F.col("features"), *exclude)
     # Scoring costs (#items x rank) multiply-adds per user, far more than
-    # moving a user's factor row, so hash the users over one task per core;
-    # this also evens out unevenly sized input files.
-    user_rows = user_rows.repartition(spark.sparkContext.defaultParallelism, "user_id")
-    parts = [user_rows.mapInPandas(_scorer(ids, matrix, k), TOP_K_SCHEMA) for ids, matrix in blocks]
+    # moving a user's factor row, so hash the users over all shuffle partitions
+    # (a given number, which adaptive execution doesn't merge for their small size).
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    user_rows = user_rows.repartition(tasks, "user_id")
+    parts = [user_rows.mapInPandas(_scorer(ids, matrix, k, decimals), TOP_K_SCHEMA) for ids, matrix in blocks]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
@@ -229,6 +233,24 @@ def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50) -> DataFrame:
     return rank_within_user(merged.drop("rank"), k)
 
 
+def similar_items(items: DataFrame, k: int = 50, decimals: int = 12) -> DataFrame:
+    """The k items nearest to each item by the cosine of their factors: ``item_id, rank, similar_id, similarity``.
+
+    Items (``item_id, features``) whose factors are all zero have no
+    direction: they get no rows and are in no other item's list. An item is
+    never similar to itself, and ties go to the smaller ``similar_id``.
+    """
+    # Dividing by the largest factor first keeps the squares of very small and very large ones exact.
+    largest = F.array_max(F.transform("features", lambda x: F.abs(x.cast("double"))))
+    scaled = items.where(largest > 0).select("item_id", F.transform("features", lambda x: x / largest).alias("features"))
+    length = F.sqrt(dot("features", "features"))
+    unit = scaled.select("item_id", F.transform("features", lambda x: x / length).alias("features"))
+    queries = unit.select(F.col("item_id").alias("id"), "features", F.array("item_id").alias("exclude"))
+    return top_k_with_blocks(queries, item_blocks(unit), k, decimals).select(
+        F.col("user_id").alias("item_id"), "rank", F.col("item_id").alias("similar_id"), F.col("score").alias("similarity")
+    )
+
+
 def top_k_for_users(
     users: DataFrame,
     items: DataFrame,

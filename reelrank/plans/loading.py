@@ -7,12 +7,15 @@ when none is given they write below the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import split_label
-from reelrank.operators.splits import seed_table
-from reelrank.plans.storage import new_folder, write_table
+from reelrank.operators.splits import positive_ratings, seed_table
+from reelrank.plans.storage import new_folder, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables, text
 
@@ -107,6 +110,38 @@ def ingest_catalog_files(spark: SparkSession, folder: str, out: str | None = Non
     return write_table(catalog, f"{out}/catalog")
 
 
+def load_text_files(spark: SparkSession, delivered: str, out: str | None = None) -> DataFrame:
+    """Load delivered ``::`` text files into stored tables and report on each file.
+
+    ``delivered`` has the folders ``ratings``, ``seed`` and ``catalog``, laid
+    out as ``text.delivered_rows`` says. ``out`` gets the tables ``ratings``
+    (with split key), ``seed`` (positive ratings only) and ``catalog`` (the
+    last delivered line of an item wins), each with a quarantine of the lines
+    that don't parse. Returns ``source_file, n_lines, n_rejected, n_stored``.
+    """
+    out = out or new_folder(spark, "text_files")
+
+    def load(kind: str, ingest: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+        delivered_rows = stored(text.delivered_rows(spark, f"{delivered}/{kind}"), f"{kind}-lines")
+        rows, quarantine = ingest(text.numbered_lines(delivered_rows))
+        tables_of = {"n_stored": write_table(rows, f"{out}/{kind}"), "n_rejected": write_table(quarantine, f"{out}/{kind}_quarantine")}
+        report = delivered_rows.groupBy("delivery", "source_file").agg(F.count(F.lit(1)).alias("n_lines"))
+        for name, table in tables_of.items():
+            counts = table.groupBy(text.delivery_of("line_id").alias("delivery")).agg(F.count(F.lit(1)).alias(name))
+            report = report.join(counts, "delivery", "left")
+        return report.select("source_file", "n_lines", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_rejected", "n_stored")))
+
+    loaded = [load("ratings", text.ingest_rating_lines), load("seed", _ingest_seed_lines), load("catalog", text.ingest_catalog_lines)]
+    return reduce(DataFrame.union, loaded)
+
+
+def _ingest_seed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Positive seed ratings and the lines that don't parse; a rating of NaN parses but isn't positive."""
+    readable = F.regexp_replace("line", r"^([^:]*::[^:]*::)[ \t\r]*NaN(?=[ \t\r]*::)", "$1-1")
+    rows, quarantine = text.ingest_rating_lines(lines.withColumn("line", readable))
+    return positive_ratings(rows), lines.join(quarantine.select("line_id"), "line_id", "left_semi").select(*text.LINE_COLUMNS)
+
+
 def valid_metadata(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write kept records and rejected documents of the raw metadata; return the rejected ones."""
     out = out or new_folder(spark, "metadata_check")

@@ -20,6 +20,7 @@ from reelrank.plans.splitting import SEED_TABLE_SQL
 from reelrank.plans.storage import new_folder, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables
+from reelrank.sources.text import catalog_items
 
 RECOMMEND_COLUMNS = ("user_id", "rank", "item_id", "title", "year", "poster", "plot", "score")
 HISTORY_COLUMNS = ("user_id", "item_id", "title", "year", "poster", "plot", "rating")
@@ -181,6 +182,13 @@ def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K
     return write_table(ranked, out or new_folder(spark, "top_k_own"))
 
 
+def similar_items(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
+    """The k catalog items most like each catalog item by the model's factors, written as a table."""
+    catalog = catalog_items(tables.movie_lines(spark, folder))
+    found = scoring.similar_items(candidate_factors(catalog, tables.item_factors(spark, folder)), k)
+    return write_table(found, out or new_folder(spark, "similar_items"))
+
+
 # ---------------------------------------------------------------- histories
 
 
@@ -310,6 +318,21 @@ SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, score FROM (
 ) WHERE rk <= 50
 """
 
+SIMILAR_ITEMS_SQL = f"""
+WITH vectors AS (
+  SELECT item_id, f, sqrt(list_dot_product(f, f)) AS length
+  FROM (SELECT CAST(id AS INTEGER) AS item_id, CAST(features AS DOUBLE[]) AS f FROM item_factors)
+  WHERE item_id IN (SELECT item_id FROM ({CATALOG_LINES_SQL})) AND list_dot_product(f, f) > 0
+), pairs AS (
+  SELECT a.item_id, b.item_id AS similar_id,
+         round(list_dot_product(a.f, b.f) / (a.length * b.length), 12) AS similarity
+  FROM vectors a JOIN vectors b ON a.item_id <> b.item_id
+)
+SELECT item_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, similarity
+FROM pairs WINDOW w AS (PARTITION BY item_id ORDER BY similarity DESC, similar_id)
+QUALIFY row_number() OVER w <= 50
+"""
+
 ENRICH_RATINGS_SQL = f"""
 SELECT r.user_id, r.item_id, r.rating, r.ts, l.title, l.year, l.poster, l.plot
 FROM ratings r JOIN ({METADATA_LOOKUP_SQL}) l ON l.id = CAST(r.item_id AS VARCHAR)

@@ -14,7 +14,7 @@ Two modes exist for each format:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import (
@@ -27,6 +27,38 @@ from reelrank.functions.columns import (
 )
 
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "line")
+#: A line id read from files is the delivery's number followed by this many bits of line number.
+DELIVERY_BITS = 36
+
+
+def numbered_lines(rows: DataFrame) -> DataFrame:
+    """Line rows from ``delivered_rows`` that have been stored, numbered from 1 in each file.
+
+    A file may be read in several blocks by different tasks. The rows of one
+    block are numbered in a row, so only the blocks' sizes have to be summed.
+    """
+    file = ["delivery", "source_file"]
+    earlier = Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*file, "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    starts = blocks.select(*file, "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = rows.join(starts, [*file, "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
+    return numbered.select((F.shiftleft("delivery", DELIVERY_BITS) + F.col("line_no")).alias("line_id"), "source_file", "line_no", "line")
+
+
+def delivery_of(line_id: str) -> Column:
+    """The number of the delivery that a line id from ``numbered_lines`` belongs to."""
+    return F.shiftright(line_id, DELIVERY_BITS)
+
+
+def delivered_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files below ``path``, each with its block and its place there.
+
+    Every file lies in a folder ``delivery=<number>/source_file=<name>`` of
+    its own; later deliveries have larger numbers. Only a line feed ends a line.
+    """
+    files = spark.read.schema("value string, delivery long, source_file string").option("lineSep", "\n").text(path)
+    block = F.col("_metadata.file_block_start").alias("block")
+    return files.select("delivery", "source_file", block, F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
 
 
 def fail_on_invalid(parsed: DataFrame, message: str) -> DataFrame:

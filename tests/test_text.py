@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from reelrank.plans import loading
+from reelrank.plans.storage import stored
 from reelrank.sources import text
 
 LINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string"
@@ -76,3 +78,39 @@ def test_catalog_last_line_wins(spark):
     catalog, quarantine = text.ingest_catalog_lines(df)
     assert sorted(tuple(r) for r in catalog.collect()) == [(1, "New", 2), (2, "Two", 1)]
     assert quarantine.count() == 0
+
+
+def test_delivered_files_keep_their_line_numbers_across_blocks(spark, tmp_path):
+    wanted = []
+    for delivery, name, n in [(2, "a.dat", 500), (10, "b.dat", 3)]:
+        where = tmp_path / f"delivery={delivery}" / f"source_file={name}"
+        where.mkdir(parents=True)
+        lines = [f"{i}::{'x' * (i % 40)}\r" if i % 7 else "" for i in range(n)]
+        (where / "part.txt").write_bytes("".join(line + "\n" for line in lines).encode())
+        wanted += [(name, i, line) for i, line in enumerate(lines, 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = stored(text.delivered_rows(spark, str(tmp_path)), "delivered-rows")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows.select("block").distinct().count() > 5
+    got = text.numbered_lines(rows).orderBy("line_id").collect()
+    assert [(r.source_file, r.line_no, r.line) for r in got] == wanted
+
+
+def test_text_files_load_into_tables_with_a_report(spark, tmp_path):
+    files = {
+        "ratings/delivery=1/source_file=r.dat": "1::2::3.5::16\nnot a rating\n\n",
+        "seed/delivery=1/source_file=s.dat": "0::2::NaN::1\n0::3::4::2\n0::4::-1::3\n0::x::NaN::4\n",
+        "catalog/delivery=1/source_file=z.dat": "7::Old::g\n8::Kept::g\n",
+        "catalog/delivery=2/source_file=a.dat": "7::New::g\nbad\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "part.txt").write_text(content)
+    out = str(tmp_path / "out")
+    report = loading.load_text_files(spark, str(tmp_path / "in"), out)
+    assert {tuple(r) for r in report.collect()} == {("r.dat", 3, 2, 1), ("s.dat", 4, 1, 1), ("z.dat", 2, 0, 1), ("a.dat", 2, 1, 1)}
+    assert {(r.item_id, r.name) for r in spark.read.parquet(f"{out}/catalog").collect()} == {(7, "New"), (8, "Kept")}
+    assert [r.line for r in spark.read.parquet(f"{out}/seed_quarantine").collect()] == ["0::x::NaN::4"]
+    assert [r.split_key for r in spark.read.parquet(f"{out}/ratings").collect()] == [6]
