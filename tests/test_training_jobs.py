@@ -53,3 +53,25 @@ def test_new_users_get_lists_and_known_users_none(spark, small):
 @pytest.mark.parametrize("job", [training.als_fit, training.train_and_validate, training.retrain_after_append, training.recommend_after_fit])
 def test_fitting_jobs_return_rows(spark, small, job):
     assert job(spark, small).count() > 0
+
+
+def test_refresh_publishes_a_model_and_applies_events_once(spark, small, monkeypatch):
+    out = storage.new_folder(spark, "test-refresh")
+    found = training.refresh_recommendations(spark, small, out).collect()
+    events = spark.read.parquet(f"{out}/seed").count() + spark.read.parquet(f"{out}/ratings").count()
+    excluded = {r.item_id for r in spark.read.parquet(f"{out}/seed").collect()}
+    requested = {r.user_id for r in tables.rec_requests(spark, small).collect()}
+    assert found and {r.user_id for r in found} <= requested
+    assert all(1 <= r["rank"] <= 50 and r.item_id not in excluded for r in found)
+
+    first = training.published_model(spark, out)
+    monkeypatch.setattr(model, "fit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.refresh_recommendations(spark, small, out)
+    monkeypatch.undo()
+    assert training.published_model(spark, out) == first
+
+    again = training.refresh_recommendations(spark, small, out).collect()
+    assert training.published_model(spark, out) != first
+    assert {(r.user_id, r["rank"], r.item_id) for r in again} == {(r.user_id, r["rank"], r.item_id) for r in found}
+    assert spark.read.parquet(f"{out}/seed").count() + spark.read.parquet(f"{out}/ratings").count() == events
