@@ -92,7 +92,8 @@ def _spanning_links(bits: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         if not reached:
             reached, bits = [bits[0]], bits[1:]
         head = reached.pop()
-        near = np.bitwise_count(bits ^ head) <= max_bits
+        # Of a negative number numpy counts the absolute value's bits.
+        near = np.bitwise_count((bits ^ head).view(np.uint64)) <= max_bits
         links += [(head, x) for x in bits[near]]
         reached += list(bits[near])
         bits = bits[~near]

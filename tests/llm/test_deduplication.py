@@ -131,6 +131,17 @@ def test_crowded_cells_lose_no_link(spark):
     assert components(links).count() == len(prints) - 1
 
 
+def test_links_count_every_bit_of_a_fingerprint(spark):
+    rnd = random.Random(6)
+    centres = [rnd.getrandbits(64) for _ in range(150)]
+    # Every other copy differs in the highest bit and up to three more; four differing bits are one too many.
+    copies = [c ^ sum(1 << b for b in {63 - i % 2, *rnd.sample(range(62), i % 4)}) for i, c in enumerate(centres)]
+    prints = [p - (1 << 64) if p >> 63 else p for p in [*centres, *copies, centres[0] ^ (0xF << 60)]]
+    near = {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 3}
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
+    assert {(min(r), max(r)) for r in links.collect()} == near
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (101, 102), (102, 101)], "a long, b long")
     assert {(r.node, r.root) for r in components(chain).collect()} == {(i, 0) for i in range(1, 41)} | {(102, 101)}
