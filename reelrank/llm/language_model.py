@@ -2,55 +2,89 @@
 
 A target model counts the words and word pairs of the texts that one wants
 more of, a background model those of the whole corpus. Both are interpolated
-bigram models over one shared vocabulary of hashed words. A document's score
-is its loss per word under the target model less that under the background
-model: the lower, the more it reads like the target texts.
+bigram models over one shared vocabulary. A document's score is its loss per
+word under the target model less that under the background model: the lower,
+the more it reads like the target texts.
+
+Every word and pair has a count of its own, under a key of 64 bits, however
+many the corpus has. Documents are dealt into groups of bounded size. A group
+sends its distinct keys and their counts to shards of the key space; each
+shard adds up what all groups sent and answers every group with the sums of
+just its keys, in the order in which they came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm import samples, words
+from reelrank.llm import words
 
-#: Hashed words, and as many hashed pairs; a table of both takes 8 MB.
-BINS = 1 << 20
+#: Bytes of text in a group of documents, about.
+GROUP_BYTES = 1 << 23
+#: Fewest shards; beyond four times as many groups their number follows that of the groups.
+SHARDS = 256
 PAIR_WEIGHT = 0.6
-CORPUS, TARGET = 0, 2
 
 
-def _tokens(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word bin, pair bin and piece number of every word; a piece's first word follows a mark of its own."""
-    hashes, piece, _, _ = words.words(data, begins, words.LETTERS)
-    before = np.roll(hashes, 1)
-    before[np.flatnonzero(np.diff(piece, prepend=-1))] = 0
-    pairs = (hashes ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    return (hashes % np.uint64(BINS)).astype(np.int64), (pairs >> np.uint64(44)).astype(np.int64), piece
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, the lowest bytes of all first, so that small numbers take little room."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
 
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd"), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
-def _count(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> None:
-    counts = table[: 4 * BINS].reshape(4, BINS)
-    for batch in batches:
-        wanted = batch["target"].to_numpy(zero_copy_only=False).astype(bool)
-        for data, begins, owners in words.pieces(batch["text"]):
-            single, pair, piece = _tokens(data, begins)
-            chosen = wanted[owners[piece]]
-            for row, bins in ((CORPUS, single), (CORPUS + 1, pair), (TARGET, single[chosen]), (TARGET + 1, pair[chosen])):
-                np.add.at(counts[row], bins, 1)
 
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word key, pair key, piece number and text number of every word; a piece's first word follows a mark of its own.
 
-def _own(bins: np.ndarray, piece: np.ndarray) -> np.ndarray:
-    """How often each word's bin occurs in its own piece."""
-    _, inverse, counts = np.unique(piece * BINS + bins, return_inverse=True, return_counts=True)
+    Keys of words are odd and those of pairs even.
+    """
+    found, pieces = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for data, begins, owners in words.pieces(texts.cast(pa.large_binary()).combine_chunks()):
+        hashes, piece, _, _ = words.words(data, begins, words.LETTERS)
+        before = np.roll(hashes, 1)
+        before[np.flatnonzero(np.diff(piece, prepend=-1))] = 0
+        pairs = (hashes ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+        found.append((hashes | np.uint64(1), pairs & ~np.uint64(1), piece + pieces, owners[piece]))
+        pieces += len(begins)
+    single, pair, piece, owner = (np.concatenate(x) for x in zip(*found))
+    return single, pair, piece, owner
+
+
+def _own(places: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
+    """How often each word's key, one of ``size``, occurs in its own piece."""
+    _, inverse, counts = np.unique(piece * size + places, return_inverse=True, return_counts=True)
     return counts[inverse]
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+def _wanted(docs: pa.Table, marks: pa.ChunkedArray) -> np.ndarray:
+    return pc.is_in(docs["doc_id"], value_set=marks.drop_null().combine_chunks()).to_numpy().astype(bool)
+
+
+def _added(sent: pa.Table) -> pa.Table:
+    """One shard's answers: for each group the sums of its keys, and what the shard knows of all words."""
+    sizes = sent["size"].to_numpy()
+    ends = np.cumsum(sizes)
+    keys = np.concatenate([np.cumsum(_unpack(k.as_py(), n), dtype=np.uint64) for k, n in zip(sent["keys"], sizes)])
+    distinct, place = np.unique(keys, return_inverse=True)
+    answer = {"group": sent["group"], "shard": sent["shard"], "size": sent["size"]}
+    is_word = distinct % np.uint64(2) == 1
+    answer["vocabulary"] = np.full(len(sizes), is_word.sum())
+    for name in ("corpus", "target"):
+        counts = np.concatenate([_unpack(c.as_py(), n) for c, n in zip(sent[name], sizes)])
+        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
+        answer[name] = pa.array([_pack(sums[place[end - n : end]]) for n, end in zip(sizes, ends)], pa.binary())
+        answer[f"{name}_words"] = np.full(len(sizes), sums[is_word].sum())
+    return pa.table(answer)
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` of every document.
 
     ``target`` holds the ``doc_id`` of the documents to resemble; ids that
@@ -60,40 +94,70 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     null text too, has loss and score 0. Without targets, or with all
     documents as targets, both models say the same or nothing, and scores tell nothing.
     """
-    # The number of targets follows the corpus, so they are never broadcast.
-    marks = target.select("doc_id", F.lit(True).alias("target")).where("doc_id IS NOT NULL").distinct().hint("merge")
-    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    counts = samples.summed(marked.select("text", "target"), _count, 4 * BINS).reshape(4, BINS)
-    model = docs.sparkSession.sparkContext.broadcast((counts.astype(np.float32), counts[[CORPUS, TARGET]].sum(axis=1), int((counts[CORPUS] > 0).sum())))
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals, vocabulary = model.value
-        for batch in batches:
-            wanted = batch["target"].to_numpy(zero_copy_only=False).astype(bool)
-            sums, size = np.zeros((2, len(batch))), np.zeros(len(batch), np.int64)
-            for data, begins, owners in words.pieces(batch["text"]):
-                single, pair, piece = _tokens(data, begins)
-                if not len(piece):
-                    continue
-                owner, firsts = owners[piece], np.flatnonzero(np.diff(piece, prepend=-1))
-                length = np.diff(firsts, append=len(piece))
-                own_single, own_pair = _own(single, piece), _own(pair, piece)
-                # What came before a word: the word in front of it, or a piece's beginning.
-                context = np.roll(single, 1)
-                own_context = np.roll(own_single, 1)
-                for side, (row, counted) in enumerate(((TARGET, wanted[owner]), (CORPUS, True))):
-                    others = np.maximum(totals[row // 2] - np.repeat(length, length) * counted, 0)
-                    alone = (np.maximum(counts[row][single] - own_single * counted, 0) + 0.5) / (others + 0.5 * vocabulary)
-                    seen = np.maximum(counts[row][context] - own_context * counted, 0)
-                    joint = np.maximum(counts[row + 1][pair] - own_pair * counted, 0)
-                    seen[firsts] = 0
-                    follows = np.minimum(joint, seen) / np.maximum(seen, 1)
-                    weight = PAIR_WEIGHT * seen / (seen + 5)
-                    loss = -np.log2(weight * follows + (1 - weight) * alone)
-                    np.add.at(sums[side], owners[piece[firsts]], np.add.reduceat(loss, firsts))
-                np.add.at(size, owners[piece[firsts]], length)
-            mean = sums / np.maximum(size, 1)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": size, "target_loss": mean[0], "background_loss": mean[1], "score": mean[0] - mean[1]})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(losses, f"doc_id {id_type}, n_words long, target_loss double, background_loss double, score double")
+    groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes
+    shards = max(SHARDS, groups // 4)
+    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+    id_type = docs.schema["doc_id"].dataType
+    # Documents without an id are never targets, so their texts can deal them out.
+    dealt = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(groups)).alias("group")
+    texts = docs.select(dealt, "doc_id", "text")
+    marks = target.select(F.col("doc_id").try_cast(id_type).alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    marks = marks.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id")
+
+    def counted(key: tuple[pa.Scalar, ...], docs: pa.Table, marks: pa.Table) -> pa.Table:
+        single, pair, _, owner = _tokens(docs["text"])
+        chosen = _wanted(docs, marks["doc_id"])[owner]
+        keys, corpus = np.unique(np.concatenate([single, pair]), return_counts=True)
+        some, counts = np.unique(np.concatenate([single[chosen], pair[chosen]]), return_counts=True)
+        of_target = np.zeros(len(keys), np.int64)
+        of_target[np.searchsorted(keys, some)] = counts
+        # Every shard hears from every group, so that each group learns of all words.
+        cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+        return pa.table({
+            "group": pa.array([key[0].as_py()] * shards, pa.int64()),
+            "shard": np.arange(shards),
+            "size": np.diff(cuts),
+            "keys": pa.array([_pack(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            "corpus": pa.array([_pack(corpus[p]) for p in parts], pa.binary()),
+            "target": pa.array([_pack(of_target[p]) for p in parts], pa.binary()),
+        })
+
+    def losses(docs: pa.Table, known: pa.Table) -> pa.Table:
+        wanted = _wanted(docs, known["doc_id"])
+        answers = known.filter(pc.is_valid(known["shard"])).sort_by("shard")
+        sums, size = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64)
+        single, pair, piece, owner = _tokens(docs["text"])
+        if len(piece):
+            keys = np.unique(np.concatenate([single, pair]))
+            single, pair = np.searchsorted(keys, single), np.searchsorted(keys, pair)
+            vocabulary = pc.sum(answers["vocabulary"]).as_py()
+            firsts = np.flatnonzero(np.diff(piece, prepend=-1))
+            length = np.diff(firsts, append=len(piece))
+            own_single, own_pair = _own(single, piece, len(keys)), _own(pair, piece, len(keys))
+            # What came before a word: the word in front of it, or a piece's beginning.
+            context, own_context = np.roll(single, 1), np.roll(own_single, 1)
+            for side, (name, counted) in enumerate((("target", wanted[owner]), ("corpus", True))):
+                counts = np.concatenate([_unpack(c.as_py(), n.as_py()) for c, n in zip(answers[name], answers["size"])]).astype(np.int64)
+                others = np.maximum(pc.sum(answers[f"{name}_words"]).as_py() - np.repeat(length, length) * counted, 0)
+                alone = (np.maximum(counts[single] - own_single * counted, 0) + 0.5) / (others + 0.5 * vocabulary)
+                seen = np.maximum(counts[context] - own_context * counted, 0)
+                joint = np.maximum(counts[pair] - own_pair * counted, 0)
+                seen[firsts] = 0
+                follows = np.minimum(joint, seen) / np.maximum(seen, 1)
+                weight = PAIR_WEIGHT * seen / (seen + 5)
+                loss = -np.log2(weight * follows + (1 - weight) * alone)
+                np.add.at(sums[side], owner[firsts], np.add.reduceat(loss, firsts))
+            np.add.at(size, owner[firsts], length)
+        mean = sums / np.maximum(size, 1)
+        return pa.table({"doc_id": docs["doc_id"], "n_words": size, "target_loss": mean[0], "background_loss": mean[1], "score": mean[0] - mean[1]})
+
+    sent = texts.groupBy("group").cogroup(marks.groupBy("group")).applyInArrow(
+        counted, "group long, shard long, size long, keys binary, corpus binary, target binary"
+    )
+    answers = sent.groupBy("shard").applyInArrow(
+        _added, "group long, shard long, size long, vocabulary long, corpus binary, corpus_words long, target binary, target_words long"
+    )
+    known = answers.unionByName(marks, allowMissingColumns=True)
+    schema = f"doc_id {id_type.simpleString()}, n_words long, target_loss double, background_loss double, score double"
+    return texts.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(losses, schema)

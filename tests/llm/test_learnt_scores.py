@@ -5,7 +5,9 @@ All texts are made up for these tests from invented words.
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,3 +96,34 @@ def test_documents_like_the_target_lose_less(spark):
     assert all(found[i].score == found[i].target_loss - found[i].background_loss for i in unseen)
     assert [(found[1000 + i].n_words, found[1000 + i].score) for i in range(4)] == [(0, 0.0)] * 4
     assert found[1004].n_words == 40_000
+
+
+def test_every_word_and_pair_has_its_own_count(spark):
+    rnd = random.Random(9)
+    vocabulary = invented_words(9, "abcdefghijklmnop", 40_000)
+    texts = {i: [rnd.choice(vocabulary[: rnd.choice([50, 40_000])]) for _ in range(3000)] for i in range(80)}
+    chosen = range(0, 80, 3)
+    pairs = {i: list(zip(text, text[1:])) for i, text in texts.items()}
+
+    def loss(doc: int, counted: list[int]) -> float:
+        """Bits per word of one text under the counts of the other ``counted`` texts."""
+        own = doc in counted
+        words, total = Counter(texts[doc]), sum(len(texts[i]) for i in counted) - own * len(texts[doc])
+        before, joint = Counter(pairs[doc]), 0.0
+        for n, word in enumerate(texts[doc]):
+            alone = (single[len(counted)][word] - own * words[word] + 0.5) / (total + 0.5 * len(single[len(texts)]))
+            pair = (texts[doc][n - 1], word)
+            seen = single[len(counted)][pair[0]] - own * words[pair[0]] if n else 0
+            follows = (double[len(counted)][pair] - own * before[pair]) / max(seen, 1) if n else 0
+            weight = language_model.PAIR_WEIGHT * seen / (seen + 5)
+            joint -= math.log2(weight * follows + (1 - weight) * alone)
+        return joint / len(texts[doc])
+
+    single = {len(c): Counter(w for i in c for w in texts[i]) for c in (chosen, texts)}
+    double = {len(c): Counter(p for i in c for p in pairs[i]) for c in (chosen, texts)}
+    docs = frame(spark, [(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    target = frame(spark, [(i,) for i in chosen], "doc_id int")
+    found = language_model.cross_entropy_difference(docs, target, group_bytes=200_000).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert (r.target_loss, r.background_loss) == pytest.approx((loss(r.doc_id, list(chosen)), loss(r.doc_id, list(texts))), abs=1e-9)
