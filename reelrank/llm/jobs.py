@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontaminate, language_id, language_model, line_dedup, quality, repeats, sentencepiece, simhash, toxicity
+from reelrank.llm import byte_pairs, collocations, decontaminate, language_id, language_model, line_dedup, quality, repeats, sentencepiece, simhash
+from reelrank.llm import toxicity, whitening
 from reelrank.llm import exact_dedup as digests
 from reelrank.plans import storage
 
@@ -93,3 +94,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with the share of its shingles that the document holds."""
     return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_encoding(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and the digests of its token ids and of the text decoded from them."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(table(spark, folder, "documents"), file), file)
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight principal components of them all."""
+    return whitening.whitened_components(table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases that stand out, best first."""
+    return collocations.collocations(table(spark, folder, "documents"))
