@@ -31,13 +31,18 @@ CUT = r"(?<=[!-~À-߿])(?=[ \t\n\x0B\f\r])|(?<=[A-Za-z])(?=[.,;:!?])"
 TABLE_WORDS = 1 << 18
 LONGEST = 64
 #: Bytes of text that are encoded together; a longer text is encoded alone.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 22
+#: Words handed to the tokenizer at once, whose answers take far more room than the ids in them.
+CALL = 4096
 
-_SPACE, _VISIBLE, _LETTER, _MARK = (np.isin(np.arange(256), list(chars)) for chars in (
-    b" \t\n\x0b\f\r", range(33, 127), range(ord("A"), ord("Z") + 1), b".,;:!?"
-))
-_LETTER |= np.roll(_LETTER, 32)
-_LEADS_TWO = np.isin(np.arange(256), range(0xC3, 0xE0))
+# What a byte can be, as bits: white space, visible ASCII, a letter, a punctuation mark, a byte of a
+# longer character, and the first byte of a character from U+00C0 to U+07FF.
+_SPACE, _VISIBLE, _LETTER, _MARK, _HIGH, _LEADS_TWO = (1 << i for i in range(6))
+_KINDS = np.array([
+    _SPACE * (b in b" \t\n\x0b\f\r") | _VISIBLE * (32 < b < 127) | _LETTER * (b < 128 and chr(b).isalpha())
+    | _MARK * (b in b".,;:!?") | _HIGH * (b > 127) | _LEADS_TWO * (0xC3 <= b < 0xE0)
+    for b in range(256)
+], np.uint8)
 
 
 def read_tokenizer(file: str) -> str:
@@ -62,10 +67,12 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _encode_words(found: pa.Array, definition: str) -> pa.LargeListArray:
-    encoded = _tokenizer(definition).encode_batch_fast(found.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-    ids = [e.ids for e in encoded]
-    ends = np.cumsum([0, *map(len, ids)])
-    return pa.LargeListArray.from_arrays(ends, pa.array(np.fromiter((i for one in ids for i in one), np.int32, ends[-1])))
+    lists = [pa.array([], pa.large_list(pa.int32()))]
+    for start in range(0, len(found), CALL):
+        texts = found.slice(start, CALL).cast(pa.large_string()).to_pylist()
+        encoded = _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)
+        lists.append(pa.array([e.ids for e in encoded], pa.large_list(pa.int32())))
+    return pa.concat_arrays(lists)
 
 
 def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> DataFrame:
@@ -92,11 +99,14 @@ def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> Dat
 
 def _cuts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Where words begin: at every text's first byte and at the cuts inside the texts."""
-    before, after = data[:-1], data[1:]
-    visible = _VISIBLE[before]
-    visible[1:] |= (before[1:] > 127) & _LEADS_TWO[before[:-1]]
-    inside = (visible & _SPACE[after]) | (_LETTER[before] & _MARK[after])
-    return np.union1d(np.flatnonzero(inside) + 1, begins[begins < len(data)])
+    kinds = _KINDS[data]
+    before, after = kinds[:-1], kinds[1:]
+    visible = before & _VISIBLE > 0
+    visible[1:] |= (before[1:] & _HIGH > 0) & (before[:-1] & _LEADS_TWO > 0)
+    first = np.zeros(len(data), bool)
+    first[1:] = visible & (after & _SPACE > 0) | (before & _LETTER > 0) & (after & _MARK > 0)
+    first[begins[begins < len(data)]] = True
+    return np.flatnonzero(first)
 
 
 def encode(data: np.ndarray, begins: np.ndarray, table: pa.Table, definition: str) -> pa.LargeListArray:

@@ -33,7 +33,7 @@ TOP = 2000
 #: A phrase goes if a longer one around it has at least this share of its count.
 CONTAINED = 0.8
 #: Bytes of text that are read together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 #: Suffixes in one task's sort, about.
 SORTED = 200_000
 #: Bits of the table for each frequent word or pair, and its most bits.
