@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import words
+from reelrank.plans import storage
 
 #: Bytes of text in a group of documents, about.
 GROUP_BYTES = 1 << 23
@@ -40,26 +41,28 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
-def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word key, pair key, piece number and text number of every word; a piece's first word follows a mark of its own.
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word key, pair key and text number of every word; a text's first word follows a mark of its own.
 
     Keys of words are odd and those of pairs even.
     """
-    found, pieces = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
-    for data, begins, owners in words.pieces(texts.cast(pa.large_binary()).combine_chunks()):
-        hashes, piece, _, _ = words.words(data, begins, words.LETTERS)
-        before = np.roll(hashes, 1)
-        before[np.flatnonzero(np.diff(piece, prepend=-1))] = 0
-        pairs = (hashes ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-        found.append((hashes | np.uint64(1), pairs & ~np.uint64(1), piece + pieces, owners[piece]))
-        pieces += len(begins)
-    single, pair, piece, owner = (np.concatenate(x) for x in zip(*found))
-    return single, pair, piece, owner
-
-
-def _own(places: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
-    """How often each word's key, one of ``size``, occurs in its own piece."""
-    _, inverse, counts = np.unique(piece * size + places, return_inverse=True, return_counts=True)
+    hashes, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for data, begins, owners in words.pieces(texts.cast(pa.large_binary()).combine_chunks(), 1 << 40):
+        for start, end in words.gaps(data, words.LETTERS):
+            edges = np.union1d([0], begins[(begins > start) & (begins < end)] - start)
+            found, _, first, _ = words.words(data[start:end], edges, words.LETTERS)
+            hashes.append(found)
+            owner.append(owners[np.searchsorted(begins, first + start, "right") - 1])
+    single, owner = np.concatenate(hashes), np.concatenate(owner)
+    before = np.roll(single, 1)
+    before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
+    pair = (single ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+    return single | np.uint64(1), pair & ~np.uint64(1), owner
+
+
+def _own(places: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """How often each word's key, one of ``size``, occurs in its own text."""
+    _, inverse, counts = np.unique(owner * size + places, return_inverse=True, return_counts=True)
     return counts[inverse]
 
 
@@ -68,7 +71,7 @@ def _wanted(docs: pa.Table, marks: pa.ChunkedArray) -> np.ndarray:
 
 
 def _added(sent: pa.Table) -> pa.Table:
-    """One shard's answers: for each group the sums of its keys, and what the shard knows of all words."""
+    """One shard's answers: for each group the sums of its keys, and the shard's share of all words."""
     sizes = sent["size"].to_numpy()
     ends = np.cumsum(sizes)
     keys = np.concatenate([np.cumsum(_unpack(k.as_py(), n), dtype=np.uint64) for k, n in zip(sent["keys"], sizes)])
@@ -90,8 +93,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, group_bytes: in
     ``target`` holds the ``doc_id`` of the documents to resemble; ids that
     ``docs`` lacks don't matter. Losses are bits per word. Every document is
     scored with its own words taken out of both models' counts, so a target
-    document gains nothing from having been counted. A text without words,
-    null text too, has loss and score 0. Without targets, or with all
+    document gains nothing from having been counted, whatever its length. A text without words,
+    null text too, has loss and score 0. Rows that repeat an id are scored each by itself. Without targets, or with all
     documents as targets, both models say the same or nothing, and scores tell nothing.
     """
     groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes
@@ -105,19 +108,19 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, group_bytes: in
     marks = marks.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id")
 
     def counted(key: tuple[pa.Scalar, ...], docs: pa.Table, marks: pa.Table) -> pa.Table:
-        single, pair, _, owner = _tokens(docs["text"])
+        single, pair, owner = _tokens(docs["text"])
         chosen = _wanted(docs, marks["doc_id"])[owner]
         keys, corpus = np.unique(np.concatenate([single, pair]), return_counts=True)
         some, counts = np.unique(np.concatenate([single[chosen], pair[chosen]]), return_counts=True)
         of_target = np.zeros(len(keys), np.int64)
         of_target[np.searchsorted(keys, some)] = counts
-        # Every shard hears from every group, so that each group learns of all words.
-        cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+        cuts = np.array([0, *np.searchsorted(keys, edges), len(keys)])
+        used = np.flatnonzero(np.diff(cuts))
+        parts = [slice(a, b) for a, b in zip(cuts[used], cuts[used + 1])]
         return pa.table({
-            "group": pa.array([key[0].as_py()] * shards, pa.int64()),
-            "shard": np.arange(shards),
-            "size": np.diff(cuts),
+            "group": pa.array([key[0].as_py()] * len(used), pa.int64()),
+            "shard": used,
+            "size": np.diff(cuts)[used],
             "keys": pa.array([_pack(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
             "corpus": pa.array([_pack(corpus[p]) for p in parts], pa.binary()),
             "target": pa.array([_pack(of_target[p]) for p in parts], pa.binary()),
@@ -127,37 +130,37 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, group_bytes: in
         wanted = _wanted(docs, known["doc_id"])
         answers = known.filter(pc.is_valid(known["shard"])).sort_by("shard")
         sums, size = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64)
-        single, pair, piece, owner = _tokens(docs["text"])
-        if len(piece):
+        single, pair, owner = _tokens(docs["text"])
+        if len(owner):
             keys = np.unique(np.concatenate([single, pair]))
             single, pair = np.searchsorted(keys, single), np.searchsorted(keys, pair)
-            vocabulary = pc.sum(answers["vocabulary"]).as_py()
-            firsts = np.flatnonzero(np.diff(piece, prepend=-1))
-            length = np.diff(firsts, append=len(piece))
-            own_single, own_pair = _own(single, piece, len(keys)), _own(pair, piece, len(keys))
-            # What came before a word: the word in front of it, or a piece's beginning.
+            firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+            length = np.diff(firsts, append=len(owner))
+            own_single, own_pair = _own(single, owner, len(keys)), _own(pair, owner, len(keys))
+            # What came before a word: the word in front of it, or the text's beginning.
             context, own_context = np.roll(single, 1), np.roll(own_single, 1)
             for side, (name, counted) in enumerate((("target", wanted[owner]), ("corpus", True))):
                 counts = np.concatenate([_unpack(c.as_py(), n.as_py()) for c, n in zip(answers[name], answers["size"])]).astype(np.int64)
-                others = np.maximum(pc.sum(answers[f"{name}_words"]).as_py() - np.repeat(length, length) * counted, 0)
-                alone = (np.maximum(counts[single] - own_single * counted, 0) + 0.5) / (others + 0.5 * vocabulary)
+                others = np.maximum(totals[f"{name}_words"] - np.repeat(length, length) * counted, 0)
+                alone = (np.maximum(counts[single] - own_single * counted, 0) + 0.5) / (others + 0.5 * totals["vocabulary"])
                 seen = np.maximum(counts[context] - own_context * counted, 0)
                 joint = np.maximum(counts[pair] - own_pair * counted, 0)
                 seen[firsts] = 0
                 follows = np.minimum(joint, seen) / np.maximum(seen, 1)
                 weight = PAIR_WEIGHT * seen / (seen + 5)
-                loss = -np.log2(weight * follows + (1 - weight) * alone)
-                np.add.at(sums[side], owner[firsts], np.add.reduceat(loss, firsts))
-            np.add.at(size, owner[firsts], length)
+                sums[side, owner[firsts]] = np.add.reduceat(-np.log2(weight * follows + (1 - weight) * alone), firsts)
+            size[owner[firsts]] = length
         mean = sums / np.maximum(size, 1)
         return pa.table({"doc_id": docs["doc_id"], "n_words": size, "target_loss": mean[0], "background_loss": mean[1], "score": mean[0] - mean[1]})
 
     sent = texts.groupBy("group").cogroup(marks.groupBy("group")).applyInArrow(
         counted, "group long, shard long, size long, keys binary, corpus binary, target binary"
     )
-    answers = sent.groupBy("shard").applyInArrow(
+    answers = storage.stored(sent.groupBy("shard").applyInArrow(
         _added, "group long, shard long, size long, vocabulary long, corpus binary, corpus_words long, target binary, target_words long"
-    )
-    known = answers.unionByName(marks, allowMissingColumns=True)
+    ), "word-sums")
+    shares = answers.groupBy("shard").agg(*(F.first(c).alias(c) for c in ("vocabulary", "corpus_words", "target_words")))
+    totals = shares.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in shares.columns[1:])).first().asDict()
+    known = answers.drop(*shares.columns[1:]).unionByName(marks, allowMissingColumns=True)
     schema = f"doc_id {id_type.simpleString()}, n_words long, target_loss double, background_loss double, score double"
     return texts.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(losses, schema)

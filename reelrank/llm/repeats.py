@@ -4,7 +4,7 @@ Every string of ``LENGTH`` bytes has an anchor: the start of its 12-byte part
 with the smallest hash. Equal strings have equal anchors wherever they stand,
 and neighbouring strings mostly share one, so a document sends one row for
 about twenty bytes instead of one a byte. A row has the anchor's hash and
-the hash of the whole stretch that its strings cover. Where an earlier
+the 64-bit hash of the whole stretch that its strings cover. Where an earlier
 document has the same stretch, all of it is a repeat. Only where documents
 share an anchor but not the stretch, at the edges of a repeated passage, are
 single strings compared, and of these only where the shared part is at least
@@ -30,6 +30,8 @@ LENGTH = 50
 PART = 12
 #: A string has this many bytes before or after its anchor, at the least.
 SIDE = (LENGTH - PART) // 2
+#: Bytes of text that are hashed together, and what each step sees of its surroundings.
+STEP, AROUND = 1 << 21, 2 * LENGTH
 
 
 def _settled(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -47,11 +49,25 @@ def _spread(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
     return np.where(settled, np.arange(len(keys)), keys.view(np.int64))
 
 
+def _steps(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int, int]]:
+    """The texts' bytes with where each text begins and its number, step by step.
+
+    Strings that start in the given range of a step are its own. A text that
+    began before the step has a negative beginning.
+    """
+    for data, begins, owners in words.pieces(texts, 1 << 40):
+        for start in range(0, len(data), STEP):
+            low = max(0, start - AROUND)
+            first, last = np.searchsorted(begins, [low, start + STEP + AROUND], "right")
+            seen = slice(max(0, first - 1), last)
+            yield data[low : start + STEP + AROUND], begins[seen] - low, owners[seen], start - low, min(start + STEP, len(data)) - low
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     low_bits = np.uint64((1 << 28) - 1)
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        for data, begins, owners in words.pieces(batch["text"], 1 << 27):
+        for data, begins, owners, low, high in _steps(batch["text"]):
             if len(data) < LENGTH:
                 continue
             hashes, at = words.Hashes(data), np.arange(len(data) - PART + 1)
@@ -61,8 +77,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for gap in (1, 2, 4, 8, 16, span - 32):
                 least = np.minimum(least[:-gap], least[gap:])
             ends = np.append(begins[1:], len(data))
-            room = np.repeat(ends, ends - begins)[: len(least)] - at[: len(least)]
+            room = np.repeat(ends, ends - np.maximum(begins, 0))[: len(least)] - at[: len(least)]
             starts = np.flatnonzero(room >= LENGTH)
+            starts = starts[(starts >= low) & (starts < high)]
             if not len(starts):
                 continue
             anchors = (least[starts] & low_bits).astype(np.int64)
@@ -72,12 +89,13 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretch = hashes.of(begin, end)
             docs = doc_ids[owners[piece]]
             settled = _settled(stretch, docs)
-            before = hashes.of(np.maximum(anchor - SIDE, begins[piece]), anchor)
+            before = hashes.of(np.maximum(anchor - SIDE, np.maximum(begins[piece], 0)), anchor)
             after = hashes.of(anchor, np.minimum(anchor + PART + SIDE, ends[piece]))
             # Nothing compares the hashes of settled rows, and zeros take no room in a shuffle.
             stretch, before, after = (np.where(settled, np.uint64(0), h) for h in (stretch, before, after))
+            # Anchors only bring rows together, so half their hash will do; stretches decide.
             yield pa.record_batch({
-                "anchor": _spread(parts[anchor], settled), "stretch": stretch.astype(np.uint32).view(np.int32),
+                "anchor": _spread(parts[anchor], settled).astype(np.int32), "stretch": stretch.view(np.int64),
                 "before": before.astype(np.uint16).view(np.int16), "after": after.astype(np.uint16).view(np.int16),
                 "doc_id": docs, "start": (begin - begins[piece]).astype(np.int32), "span": ((anchor - begin) * 64 + count).astype(np.int16), "settled": settled,
             })
@@ -85,33 +103,46 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string of the stretches in ``edges`` by its hash."""
-    for batch in words.slices(batches, 200):
-        strings, docs, places = [], [], []
-        for doc_id, text, edges in zip(batch["doc_id"].to_pylist(), batch["text"], batch["edges"]):
-            hashes = words.Hashes(np.frombuffer(text.as_py().encode(), np.uint8))
-            starts = np.concatenate([np.arange(e["start"], e["start"] + e["strings"]) for e in edges.as_py()])
-            strings.append(hashes.of(starts, starts + LENGTH))
-            docs.append(np.full(len(starts), doc_id))
-            places.append(starts.astype(np.int32))
-        if strings:
-            keys, ids = np.concatenate(strings), np.concatenate(docs)
-            settled = _settled(keys, ids)
-            yield pa.record_batch({"string": _spread(keys, settled), "doc_id": ids, "start": np.concatenate(places), "settled": settled})
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        lengths = np.concatenate([[0], np.cumsum(batch["edges"].value_lengths().to_numpy())])
+        edges = batch["edges"].flatten()
+        first, count = (edges.field(f).to_numpy().astype(np.int64) for f in ("start", "strings"))
+        for data, begins, owners, low, high in _steps(batch["text"]):
+            rows = np.concatenate([np.arange(lengths[o], lengths[o + 1]) for o in owners])
+            base = np.repeat(begins, lengths[owners + 1] - lengths[owners])
+            docs = np.repeat(doc_ids[owners], lengths[owners + 1] - lengths[owners])
+            # The texts' strings as places in this step's bytes.
+            inside = (first[rows] + base < high) & (first[rows] + count[rows] + base > low)
+            rows, base, docs = rows[inside], base[inside], docs[inside]
+            nth = np.arange(count[rows].sum()) - np.repeat(np.cumsum(count[rows]) - count[rows], count[rows])
+            base, docs = np.repeat(base, count[rows]), np.repeat(docs, count[rows])
+            starts = np.repeat(first[rows], count[rows]) + nth
+            own = (starts + base >= low) & (starts + base < high)
+            starts, base, docs = starts[own], base[own], docs[own]
+            strings = words.Hashes(data).of(starts + base, starts + base + LENGTH)
+            settled = _settled(strings, docs)
+            yield pa.record_batch({"string": _spread(strings, settled), "doc_id": docs, "start": starts.astype(np.int32), "settled": settled})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches):
         kept, removed, spans = [], [], []
         for text, ranges in zip(batch["text"], batch["ranges"]):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
-            for r in ranges.as_py() or ():
-                change[r["start"]] += 1
-                change[r["start"] + r["strings"] + LENGTH - 1] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            kept.append(data[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+            data = memoryview(text.as_buffer() if text.is_valid else b"")
+            found = ranges.values if ranges.is_valid else None
+            if found is None:
+                kept.append(bytes(data)), removed.append(0), spans.append(0)
+                continue
+            starts = found.field("start").to_numpy()
+            order = np.argsort(starts, kind="stable")
+            starts, ends = starts[order], np.maximum.accumulate((starts + found.field("strings").to_numpy() + LENGTH - 1)[order])
+            # Ranges that touch are one run.
+            apart = np.flatnonzero(starts[1:] > ends[:-1])
+            begin, end = starts[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
+            kept.append(b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)])))
+            removed.append(int((end - begin).sum()))
+            spans.append(len(begin))
         yield pa.record_batch({
             "doc_id": batch["doc_id"], "kept": pa.array(kept, pa.binary()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
         })
@@ -121,7 +152,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, strings``: runs of string starts whose strings an earlier document holds too."""
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     found = rows.mapInArrow(
-        _stretches, "anchor long, stretch int, before short, after short, doc_id long, start int, span short, settled boolean"
+        _stretches, "anchor int, stretch long, before short, after short, doc_id long, start int, span short, settled boolean"
     )
     anchor, stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch", "span")
 

@@ -67,6 +67,17 @@ def pieces(texts: pa.Array, longest: int = 1 << 20, together: int = 1 << 20) ->
         yield data[starts[low] : end], starts[low:high] - starts[low], owners[low:high]
 
 
+def gaps(data: np.ndarray, kinds: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``size`` bytes that together make up ``data`` and end outside words."""
+    start = 0
+    while start < len(data):
+        end = min(start + size, len(data))
+        while end < len(data) and kinds[data[end]]:
+            end += 1
+        yield start, end
+        start = end
+
+
 def words(data: np.ndarray, begins: np.ndarray, kinds: np.ndarray = ANY) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, piece number, start and end of every word of the pieces that begin at ``begins``."""
     kind = kinds[data]

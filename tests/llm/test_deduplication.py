@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, line_dedup, repeats, simhash
+from reelrank.llm import exact_dedup, line_dedup, repeats, simhash, words
 from reelrank.llm.components import components
 from reelrank.plans import storage
 
@@ -31,7 +34,9 @@ def frame(spark, rows, schema=SCHEMA):
     return spark.createDataFrame(rows, schema).repartition(5)
 
 
-def test_repeated_passages_are_cut_to_the_byte(spark):
+@pytest.mark.parametrize("step", [1 << 21, 170])
+def test_repeated_passages_are_cut_to_the_byte(spark, monkeypatch, step):
+    monkeypatch.setattr(repeats, "STEP", step)
     rows = sample_texts(1)
     first: dict[bytes, int] = {}
     for doc_id, text in rows:
@@ -51,6 +56,25 @@ def test_repeated_passages_are_cut_to_the_byte(spark):
     assert found == wanted
 
 
+def test_different_texts_around_one_anchor_stay(spark):
+    parts = np.random.default_rng(6).integers(97, 123, 12 * 500_000).astype(np.uint8)
+    at = np.arange(0, len(parts), 12)
+    least = at[words.Hashes(parts).of(at, at + 12).argmin()]
+    anchor = parts[least : least + 12].tobytes().decode()
+    ends = [F.substring(F.md5(F.concat(F.lit(side), F.col("id").cast("string"))), 1, 19) for side in "ab"]
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.concat(ends[0], F.lit(anchor), ends[1]).alias("text"))
+    assert repeats.cut_repeats(docs).where("n_removed > 0 OR octet_length(kept) != 50").count() == 0
+
+
+def test_a_very_long_text_is_cut_in_steps(spark):
+    rnd = random.Random(7)
+    long = "".join(rnd.choices("abcdefghij ", k=1 << 20)) * 20
+    rows = [(1, long[5000:900_000]), (2, long), (3, "x" + long[: 1 << 20])]
+    found = {r.doc_id: (r.n_removed, r.n_spans, len(r.kept)) for r in repeats.cut_repeats(frame(spark, rows)).collect()}
+    gap = (1 << 20) - 895_000
+    assert found == {1: (0, 0, 895_000), 2: (895_000 * 20, 20, gap * 20), 3: (1 << 20, 1, 1)}
+
+
 def test_passages_of_documents_without_an_id_stay_whole(spark):
     text = "one passage that is longer than fifty bytes and stands in every row"
     found = repeats.cut_repeats(frame(spark, [(None, text), (1, text), (2, text), (2, text)]))

@@ -101,7 +101,8 @@ def test_documents_like_the_target_lose_less(spark):
 def test_every_word_and_pair_has_its_own_count(spark):
     rnd = random.Random(9)
     vocabulary = invented_words(9, "abcdefghijklmnop", 40_000)
-    texts = {i: [rnd.choice(vocabulary[: rnd.choice([50, 40_000])]) for _ in range(3000)] for i in range(80)}
+    frequent = vocabulary[:50]
+    texts = {i: [rnd.choice(rnd.choice([frequent, vocabulary])) for _ in range(3000 if i else 500_000)] for i in range(80)}
     chosen = range(0, 80, 3)
     pairs = {i: list(zip(text, text[1:])) for i, text in texts.items()}
 
@@ -124,6 +125,7 @@ def test_every_word_and_pair_has_its_own_count(spark):
     docs = frame(spark, [(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
     target = frame(spark, [(i,) for i in chosen], "doc_id int")
     found = language_model.cross_entropy_difference(docs, target, group_bytes=200_000).collect()
-    assert len(found) == len(texts)
+    assert len(found) == len(texts) and len(" ".join(texts[0])) > 2_500_000
+    assert language_model.cross_entropy_difference(docs.limit(0), target).count() == 0
     for r in found:
         assert (r.target_loss, r.background_loss) == pytest.approx((loss(r.doc_id, list(chosen)), loss(r.doc_id, list(texts))), abs=1e-9)
