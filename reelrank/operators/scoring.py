@@ -21,6 +21,7 @@ Ties are always broken by the smaller ``item_id``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -251,6 +252,61 @@ def similar_items(items: DataFrame, k: int = 50, decimals: int = 12) -> DataFram
     )
 
 
+def _pick_diverse(order: Iterator[np.ndarray], unit: np.ndarray, k: int, limit: float) -> list[int]:
+    """Items taken from ``order``, best first, each unlike all taken before it."""
+    taken: list[int] = []
+    for items in order:
+        # What the earlier steps took rules out most of this one at once.
+        if taken:
+            items = items[((unit[items] @ unit[taken].T).round(12) <= limit).all(axis=1)]
+        while len(items):
+            taken.append(int(items[0]))
+            if len(taken) == k:
+                return taken
+            items = items[1:][(unit[items[1:]] @ unit[items[0]]).round(12) <= limit]
+    return taken
+
+
+def _by_score(scores: np.ndarray, first: int) -> Iterator[np.ndarray]:
+    """All columns by falling score, then column, a few at first and ever more."""
+    done, size = 0, first
+    while done < len(scores):
+        if size < len(scores):
+            least = np.partition(scores, len(scores) - size)[len(scores) - size]
+            found = np.flatnonzero(scores >= least)
+        else:
+            found = np.arange(len(scores))
+        found = found[np.argsort(-scores[found], kind="stable")]
+        yield found[done:]
+        done, size = len(found), 8 * size
+
+
+def diverse_top_k(users: DataFrame, items: DataFrame, k: int = 50, limit: float = 0.99) -> DataFrame:
+    """Each user's k best items, none more similar than ``limit`` to a better one in the list.
+
+    Columns as in ``top_k_for_users``. Similarity is the cosine of the items' factors, rounded to 12
+    decimals; items whose factors are all zero are like no other. Every task holds
+    all items, whose number the catalog bounds.
+    """
+    blocks = item_blocks(items)
+    if not blocks:
+        return users.sparkSession.createDataFrame([], TOP_K_SCHEMA)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = np.concatenate([ids.value for ids, _ in blocks])
+        matrix = np.concatenate([matrix.value for _, matrix in blocks])
+        scaled = matrix / np.maximum(np.abs(matrix).max(axis=1, keepdims=True), np.finfo(float).tiny)
+        unit = scaled / np.maximum(np.sqrt((scaled * scaled).sum(axis=1, keepdims=True)), np.finfo(float).tiny)
+        for batch in batches:
+            for user, features in zip(batch["id"], batch["features"]):
+                scores = matrix @ np.asarray(features, np.float64)
+                taken = _pick_diverse(_by_score(scores, 4 * k), unit, k, limit)
+                yield pd.DataFrame({"user_id": np.int32(user), "rank": np.arange(1, len(taken) + 1, dtype=np.int32), "item_id": ids[taken], "score": scores[taken]})
+
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return users.select("id", "features").repartition(tasks, "id").mapInPandas(pick, TOP_K_SCHEMA)
+
+
 def top_k_for_users(
     users: DataFrame,
     items: DataFrame,

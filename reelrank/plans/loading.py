@@ -164,6 +164,24 @@ def metadata_refresh(spark: SparkSession, folder: str, out: str | None = None) -
     return write_table(meta.metadata_lookup(records), f"{out}/lookup")
 
 
+def load_metadata_files(spark: SparkSession, delivered: str, out: str | None = None) -> DataFrame:
+    """Load delivered metadata files into the lookup table, each id's first record by delivery and place in the file.
+
+    ``delivered`` is laid out as ``metadata.read_metadata_files`` says. ``out``
+    gets ``lookup``, which is also returned, ``rejected`` with unfit records by file and
+    place, and ``rejected_files`` with the files that aren't valid JSON, unchanged.
+    """
+    out = out or new_folder(spark, "metadata_files")
+    found = stored(meta.read_metadata_files(spark, delivered), "metadata-children")
+    place = ("delivery", "source_file", "child_no")
+    write_table(found.where("child_no IS NULL").select("delivery", "source_file", "doc"), f"{out}/rejected_files")
+    scanned = stored(meta.scan_metadata(found.where("child_no IS NOT NULL").select(F.struct(*place).alias("pos"), "doc")), "scanned-metadata")
+    write_table(meta.rejected_documents(scanned).select("pos.*", "doc"), f"{out}/rejected")
+    lookup = meta.metadata_lookup(meta.kept_records(scanned).where("id IS NOT NULL"))
+    lookup = lookup.select("id", F.col("pos.delivery").alias("file_no"), "pos.child_no", "title", "year", "poster", "plot")
+    return write_table(lookup, f"{out}/lookup")
+
+
 def metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """First stored metadata record per id: ``id, pos, title, year, poster, plot``."""
     return meta.metadata_lookup(tables.movie_meta(spark, folder))

@@ -35,7 +35,7 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
     return meta.metadata_lookup(tables.movie_meta(spark, folder))
 
 
-def _shared_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def shared_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup for joins against many rows, stored so that Spark knows its size."""
     return stored(_lookup(spark, folder), "metadata-lookup")
 
@@ -113,7 +113,7 @@ def top_k_for(spark: SparkSession, folder: str, users: DataFrame | None, k: int
 
 
 def recommend_users(spark: SparkSession, folder: str, users: DataFrame | None, k: int = TOP_K) -> DataFrame:
-    return enrich_ranked(top_k_for(spark, folder, users, k), _shared_lookup(spark, folder))
+    return enrich_ranked(top_k_for(spark, folder, users, k), shared_lookup(spark, folder))
 
 
 def recommend_for_users(spark: SparkSession, folder: str, users: Iterable[int] | None = None) -> DataFrame:
@@ -182,6 +182,18 @@ def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K
     return write_table(ranked, out or new_folder(spark, "top_k_own"))
 
 
+def diverse_recommend(
+    spark: SparkSession, folder: str, k: int = TOP_K, limit: float = 0.99, out: str | None = None
+) -> DataFrame:
+    """Each user's k best candidates without near-identical ones, written as a table.
+
+    An item is passed over when its factors' cosine with those of a better one in the list is above ``limit``.
+    """
+    items = candidate_factors(candidates(spark, folder), tables.item_factors(spark, folder))
+    found = scoring.diverse_top_k(tables.user_factors(spark, folder), items, k, limit)
+    return write_table(found, out or new_folder(spark, "diverse"))
+
+
 def similar_items(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
     """The k catalog items most like each catalog item by the model's factors, written as a table."""
     catalog = catalog_items(tables.movie_lines(spark, folder))
@@ -194,7 +206,7 @@ def similar_items(spark: SparkSession, folder: str, k: int = TOP_K, out: str | N
 
 def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every rating joined to its item's first metadata record, written as a table."""
-    rows = meta.enrich(tables.ratings(spark, folder), _shared_lookup(spark, folder))
+    rows = meta.enrich(tables.ratings(spark, folder), shared_lookup(spark, folder))
     enriched = rows.select("user_id", "item_id", "rating", "ts", "title", "year", "poster", "plot")
     return write_table(enriched, out or new_folder(spark, "enriched_ratings"))
 
@@ -209,7 +221,7 @@ def enriched_history(spark: SparkSession, folder: str, u: int = 7) -> DataFrame:
 
 def histories_for(spark: SparkSession, folder: str, users: DataFrame) -> DataFrame:
     rows = cand.histories(tables.ratings(spark, folder), _seed(spark, folder), users)
-    return meta.enrich(rows, _shared_lookup(spark, folder)).select(*HISTORY_COLUMNS)
+    return meta.enrich(rows, shared_lookup(spark, folder)).select(*HISTORY_COLUMNS)
 
 
 def history_for_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -219,18 +231,16 @@ def history_for_requests(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def export_history_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every requesting user's enriched history as JSON.
+    """Every requesting user's enriched history as JSON arrays of a thousand records, page by page.
 
-    Writes the history as JSON documents of about a thousand records each
-    (``out/documents``, one document per line, ``user_id`` and ``page``
-    inside), straight from the page aggregate, so no task ever holds a
-    heavy user's whole history. Returns ``user_id, n, json`` with each
-    user's complete array, computed when the caller reads it.
+    The pages are stored once (``out/pages``), written as one document
+    per line (``out/documents``) and returned: ``user_id, page, n, json``.
     """
     requests = tables.rec_requests(spark, folder).select("user_id")
     path = out or new_folder(spark, "histories_json")
-    export.write_pages(export.history_pages(histories_for(spark, folder, requests), "rating"), f"{path}/documents")
-    return export.arrays_from_pages(export.history_pages(histories_for(spark, folder, requests), "rating"), requests)
+    pages = write_table(export.history_pages(histories_for(spark, folder, requests), requests), f"{path}/pages")
+    export.write_pages(pages, f"{path}/documents")
+    return pages
 
 
 # Reference SQL (DuckDB dialect) for the recommendation and history answers.

@@ -8,6 +8,11 @@ VARIANT, so a truncated or mistyped document only affects itself.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +56,8 @@ def read_json_array(spark, path: str) -> DataFrame:
     matter, but one file is one task: large deliveries are better split
     into several files or sent as JSON Lines. ``doc`` is a record's
     ``id``, ``raw`` and ``metadata`` as JSON text, where a missing field stays
-    missing and a null stays null. ``pos`` follows the order in a file. A
+    missing and a null stays null. Where the root is an object of records, use
+    ``read_metadata_files``. ``pos`` follows the order in a file. A
     file that is not valid JSON fails the read; none of it is skipped.
     """
     reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
@@ -59,6 +65,71 @@ def read_json_array(spark, path: str) -> DataFrame:
     return records.select(F.monotonically_increasing_id().alias("pos"), F.to_json(F.struct("id", "raw", "metadata")).alias("doc"))
 
 
+#: What JSON allows between values.
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _refused(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def children(document: str) -> list[str] | None:
+    """The elements of a JSON array or the member values of a JSON object, as written; null if it isn't valid JSON.
+
+    A document with any other root has itself as its only child.
+    """
+    decoder = json.JSONDecoder(parse_constant=_refused)
+
+    def after_space(at: int) -> int:
+        return _SPACE.match(document, at).end()
+
+    at, found = after_space(0), []
+    try:
+        root, end = decoder.raw_decode(document, at)
+        if after_space(end) != len(document):
+            return None
+        if not isinstance(root, (list, dict)):
+            return [document[at:end]]
+        while root and document[at] not in "]}":
+            at = after_space(at + 1)
+            if isinstance(root, dict):
+                # A member's name and the colon after it.
+                at = after_space(after_space(decoder.raw_decode(document, at)[1]) + 1)
+            end = decoder.raw_decode(document, at)[1]
+            found.append(document[at:end])
+            at = after_space(end)
+        return found
+    except (ValueError, RecursionError):
+        return None
+
+
+def read_metadata_files(spark, path: str) -> DataFrame:
+    """Metadata delivered as JSON files whose root is an array or an object of records.
+
+    Files lie in folders ``delivery=<number>`` below ``path``. Gives
+    ``delivery, source_file, child_no, doc``: each element or member value as it is
+    written, numbered from 0; member names mean nothing. A file that isn't valid JSON
+    is one row with its whole text and no ``child_no``. A file is read by one task
+    and must fit in its memory.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("delivery").cast("bigint").alias("delivery"), F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("doc")
+    )
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for delivery, name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                docs = children(text)
+                numbers = [None] if docs is None else range(len(docs))
+                docs = [text] if docs is None else docs
+                yield pa.record_batch({
+                    "delivery": pa.array([delivery] * len(docs), pa.int64()), "source_file": pa.array([name] * len(docs), pa.string()),
+                    "child_no": pa.array(numbers, pa.int64()), "doc": pa.array(docs, pa.string()),
+                })
+
+    return files.mapInArrow(split, "delivery long, source_file string, child_no long, doc string")
+
+
 def scan_metadata(docs: DataFrame) -> DataFrame:
     """Apply the record rule to ``pos, doc`` rows.
 

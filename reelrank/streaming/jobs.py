@@ -14,16 +14,19 @@ exactly once across stops and restarts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.operators import appends, scoring
-from reelrank.plans.storage import stored
+from reelrank.operators import appends, scoring, trending
+from reelrank.plans.storage import stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import text
 
 PARSED, QUARANTINED = "parsed", "quarantined"
+ON_TIME, LATE = "on_time", "late"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -95,6 +98,46 @@ def apply_event_stream(
     return _start(routed, out, checkpoint, ["target"], available_now)
 
 
+def trending_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the most rated items of every seven days in ``out/trending``, a new list for each day.
+
+    An event counts once, on the UTC day of its own time. One received more
+    than a day after that is late: it counts nowhere and is set aside (see ``late_events``).
+    Each micro-batch writes its counts by day and item to a folder named by its id and then
+    rewrites only the lists of the weeks that it touches, so a replayed
+    batch changes nothing.
+    """
+    spark = events.sparkSession
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    delay = F.unix_micros("received_at") - F.col("ts_ms") * 1000
+    arrival = F.when(delay > trending.DAY_MICROS, LATE).otherwise(ON_TIME)
+    # The first delivery of an event is on time if any is, so one row of each kind settles it in any order.
+    firsts = events.withColumn("arrival", arrival).dropDuplicates(["event_id", "arrival"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = write_table(batch, f"{out}/events/batch={batch_id}", partition_by=["arrival"])
+        daily = write_table(trending.daily_counts(rows.where(F.col("arrival") == ON_TIME)), f"{out}/daily/batch={batch_id}")
+        touched = daily.select("day").distinct()
+        if touched.isEmpty():
+            return
+        low, high = daily.agg(F.min("day"), F.max("day")).first()
+        near = spark.read.parquet(f"{out}/daily").where(F.col("day").between(low - timedelta(6), high + timedelta(6)))
+        lists = trending.weekly_lists(near).join(F.broadcast(trending.weeks_of(touched).distinct()), "window_start", "left_semi")
+        writer = lists.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("window_start").parquet(f"{out}/trending")
+
+    writer = firsts.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def late_events(spark: SparkSession, out: str) -> DataFrame:
+    """The events that ``trending_stream`` set aside, one row each."""
+    events = spark.read.parquet(f"{out}/events")
+    on_time = events.where(F.col("arrival") == ON_TIME).select("event_id")
+    return events.where(F.col("arrival") == LATE).join(on_time, "event_id", "left_anti").drop("arrival", "batch")
+
+
 def serve_request_stream(
     requests: DataFrame,
     user_factors: DataFrame,

@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -62,12 +63,12 @@ def normalized(pdf):
     import math
 
     def cell(v):
-        if v is None:
+        if v is None or v is pd.NA:
             return "NULL"
         if isinstance(v, float):
             return "NULL" if math.isnan(v) else round(v, 6)
         if hasattr(v, "tolist"):
-            return repr(v.tolist())
+            return cell(v.tolist())
         if isinstance(v, list):
             return repr(v)
         return v

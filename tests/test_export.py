@@ -29,30 +29,23 @@ def test_ranked_arrays_are_valid_json_in_rank_order(spark):
     assert set(docs[0]) == {"id", "title", "year", "poster", "plot", "rating"}
 
 
-def test_unordered_arrays_hold_every_row(spark):
-    schema = "user_id int, item_id int, title string, year string, poster string, plot string, rating double"
-    rows = spark.createDataFrame(
-        [(7, i, f"t{i}", None, None, None, float(i % 5)) for i in range(300)] + [(7, 1, "t1", None, None, None, float("nan"))],
-        schema,
-    )
-    users = spark.createDataFrame([(7,)], "user_id int")
-    pages = export.history_pages(rows, "rating", page_records=40)
-    assert pages.count() == 8  # ceil(301 / 40)
-    assert max(r.n for r in pages.collect()) < 80
-    (r,) = export.arrays_from_pages(pages, users).collect()
-    docs = json.loads(r.json)
-    assert r.n == len(docs) == 301
-    assert sorted(d["rating"] for d in docs if d["id"] == "1") == ["1.0", "NaN"]
+HISTORY = "user_id int, item_id int, title string, year string, poster string, plot string, rating double"
 
 
-def test_pages_are_valid_documents(spark, tmp_path):
-    schema = "user_id int, item_id int, title string, year string, poster string, plot string, rating double"
-    rows = spark.createDataFrame([(u, i, None, None, None, "p", 1.0) for u in (1, 2) for i in range(25)], schema)
-    export.write_pages(export.history_pages(rows, "rating", page_records=10), str(tmp_path / "docs"))
-    lines = [json.loads(line) for f in (tmp_path / "docs").glob("part-*") for line in f.read_text().splitlines()]
-    assert {d["user_id"] for d in lines} == {1, 2}
-    assert all(0 <= d["page"] < 3 for d in lines)
-    assert sum(len(d["items"]) for d in lines) == 50
+def test_history_pages_are_full_and_in_order(spark, tmp_path):
+    # Made-up ratings; item 5 is rated many times over, once with NaN.
+    rated = [(7, i, float(i % 5)) for i in range(300)] + [(7, 5, r) for r in (3.0, float("nan"), 1.0, 1.0)] + [(1, 2, 0.5)]
+    rows = spark.createDataFrame([(u, i, 'a "b"', None, None, "é", r) for u, i, r in rated], HISTORY).repartition(4)
+    users = spark.createDataFrame([(7,), (1,), (3,), (7,)], "user_id int")
+    pages = export.history_pages(rows, users, page_records=40)
+    found = {(r.user_id, r.page): r for r in pages.collect()}
+    assert {key: r.n for key, r in found.items()} == {(1, 1): 1, (3, 1): 0} | {(7, p): 40 for p in range(1, 8)} | {(7, 8): 24}
+    records = [d for p in range(1, 9) for d in json.loads(found[7, p].json)]
+    expected = sorted(((i, r) for u, i, r in rated if u == 7), key=lambda x: (x[0], x[1] != x[1], x[1]))
+    assert [(d["id"], d["rating"]) for d in records] == [(str(i), "NaN" if r != r else str(r)) for i, r in expected]
+    export.write_pages(pages, str(tmp_path / "docs"))
+    lines = [json.loads(line) for f in (tmp_path / "docs").glob("part-*") for line in f.read_text(encoding="utf-8").splitlines()]
+    assert {(d["user_id"], d["page"]): len(d["items"]) for d in lines} == {key: r.n for key, r in found.items()}
 
 
 def test_exports_agree_with_the_row_answers(spark, small):
@@ -71,8 +64,8 @@ def test_exports_agree_with_the_row_answers(spark, small):
         assert [float(d["rating"]) for d in docs] == [r.score for r in expected]
 
     history = recommending.history_for_requests(spark, small).collect()
-    exported = {r.user_id: json.loads(r.json) for r in recommending.export_history_json(spark, small).collect()}
+    exported = {(r.user_id, r.page): json.loads(r.json) for r in recommending.export_history_json(spark, small).collect()}
     assert sum(len(v) for v in exported.values()) == len(history)
-    assert sorted((u, d["id"]) for u, docs in exported.items() for d in docs) == sorted(
+    assert sorted((u, d["id"]) for (u, _), docs in exported.items() for d in docs) == sorted(
         (r.user_id, str(r.item_id)) for r in history
     )

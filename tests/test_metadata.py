@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from reelrank.plans import loading
 from reelrank.sources import metadata as meta
 
 
@@ -107,3 +108,35 @@ def test_one_record_and_large_arrays_load_whole_and_broken_files_fail(spark, tmp
     broken.write_text("[" + document() + ', {"id": ', encoding="utf-8")
     with pytest.raises(Exception, match="(?i)malformed|json"):
         meta.read_json_array(spark, str(broken)).collect()
+
+
+def test_children_are_cut_as_written():
+    assert meta.children(' [ {"a": [1, 2]} , "x,]" ,null]\n') == ['{"a": [1, 2]}', '"x,]"', "null"]
+    assert meta.children('{"b" : {"c": "}"}, "a":1.50,"b":[]}') == ['{"c": "}"}', "1.50", "[]"]
+    assert [meta.children(text) for text in ("[]", "{ }", "7")] == [[], [], ["7"]]
+    assert [meta.children(text) for text in ("", "[1", "[1] 2", "[NaN]", '{"a"}', "[" * 100_000)] == [None] * 6
+
+
+def test_records_load_whatever_the_root_is(spark, tmp_path):
+    # Made-up deliveries: one id in several files, records that don't fit and a broken file.
+    good, other, unfit = document(), document(**{"id": "2", "metadata.Title": None}), document(**{"raw.year": "bad"})
+    files = {
+        "delivery=0/a.json": f"[{unfit}, {good}]",
+        "delivery=1/b.json": f'{{"9": {document(id="1", **{"metadata.Title": "later"})}, "1": {other},\n "x": 42, "1": {document(id="3")}}}',
+        "delivery=1/c.json": '[{"id": ',
+        "delivery=2/d.json": good,
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        found = loading.load_metadata_files(spark, str(tmp_path / "in"), out).collect()
+        assert sorted((r.id, r.file_no, r.child_no, r.title) for r in found) == [
+            ("1", 0, 1, "Title text"), ("2", 1, 1, None), ("3", 1, 3, "Title text")
+        ]
+    rejected = {(r.source_file, r.child_no): r.doc for r in spark.read.parquet(f"{out}/rejected").collect()}
+    parts = json.loads(good)
+    assert rejected == {("a.json", 0): unfit, ("b.json", 2): "42"} | {("d.json", i): json.dumps(v) for i, v in enumerate(parts.values())}
+    (broken,) = spark.read.parquet(f"{out}/rejected_files").collect()
+    assert (broken.delivery, broken.source_file, broken.doc) == (1, "c.json", files["delivery=1/c.json"])

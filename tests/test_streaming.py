@@ -56,3 +56,25 @@ def test_file_stream_parses_each_file_once(spark):
         (3, 5, 6, 4.5, -7, -7),
     ]
     assert [r.line for r in jobs.quarantined_lines(stored).collect()] == ["bad"]
+
+
+def test_trending_lists_do_not_depend_on_batches(spark):
+    base = tempfile.mkdtemp(prefix="trending-")
+    hour, day = dt.timedelta(hours=1), dt.timedelta(days=1)
+    millis = lambda at: round((at - T0).total_seconds() * 1000) + 1_704_067_200_000
+    # Made-up events as (id, item, own time, delay); the third delivery of event 1 would be late by itself.
+    made = [(1, 5, T0, hour), (2, 5, T0 + 3 * day, hour), (3, 9, T0 + 3 * day, hour), (1, 5, T0, 2 * day), (4, 9, T0, 25 * hour), (4, 9, T0, 30 * hour), (5, 9, T0 + 8 * day, 24 * hour)]
+    rows = [(i, 7, item, 0.0, millis(at), at + delay) for i, item, at, delay in made]
+    found = []
+    for name, cuts in (("one", [7]), ("many", [1, 3, 4, 6, 7])):
+        landing, out, ckpt = (os.path.join(base, name, p) for p in ("landing", "out", "ckpt"))
+        for low, high in zip([0, *cuts], cuts):
+            spark.createDataFrame(rows[low:high], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            jobs.trending_stream(spark.readStream.schema(EVENT_SCHEMA).parquet(landing), out, ckpt).awaitTermination()
+        assert [r.event_id for r in jobs.late_events(spark, out).collect()] == [4]
+        lists = spark.read.parquet(f"{out}/trending").select("window_start", "rank", "item_id", "n_ratings")
+        found.append(sorted((str(r.window_start), *r[1:]) for r in lists.collect()))
+    assert found[0] == found[1]
+    assert [r for r in found[0] if r[0] == "2024-01-01"] == [("2024-01-01", 1, 5, 2), ("2024-01-01", 2, 9, 1)]
+    assert [r for r in found[0] if r[0] == "2024-01-03"] == [("2024-01-03", 1, 9, 2), ("2024-01-03", 2, 5, 1)]
+    assert len(found[0]) == 3 + 2 * 4 + 2 + 2 * 2 + 5
