@@ -22,14 +22,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.columns import dot
+from reelrank.plans.storage import stored
 
 TOP_K_SCHEMA = T.StructType(
     [
@@ -172,15 +175,8 @@ def _mask_excluded(scores: np.ndarray, excluded, item_ids: np.ndarray) -> None:
         scores[row, pos[item_ids[pos] == ids]] = -np.inf
 
 
-def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES) -> list:
-    """Ship candidate item factors (``item_id, features``) to the executors in bounded blocks.
-
-    The item side is counted first; its matrix is cut into
-    ``ceil(size / max_block_bytes)`` item-id ranges, and each range is
-    collected in id order and broadcast once. Returns a list of
-    ``(ids, matrix)`` broadcast pairs; reuse it across many scoring runs.
-    """
-    sc = items.sparkSession.sparkContext
+def item_ranges(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES) -> list[DataFrame]:
+    """Cut items (``item_id, features``) into ranges of ids whose factors take ``max_block_bytes`` at most, about."""
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("r")).first()
     n_items, rank = int(stats["n"]), int(stats["r"] or 0)
     if n_items == 0:
@@ -191,21 +187,43 @@ def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTE
     # a small rank error keeps the quantile sketch small on a large catalog.
     probs = [i / n_blocks for i in range(1, n_blocks)]
     bounds = sorted(set(keyed.approxQuantile("item_id", probs, 0.001))) if n_blocks > 1 else []
-    edges = [None, *bounds, None]
-    blocks = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        block = keyed
-        if lo is not None:
-            block = block.where(F.col("item_id") > F.lit(int(lo)))
-        if hi is not None:
-            block = block.where(F.col("item_id") <= F.lit(int(hi)))
-        local = block.orderBy("item_id").toPandas()
-        if local.empty:
-            continue
-        ids = local["item_id"].to_numpy().astype(np.int32)
-        matrix = np.stack(local["features"].to_numpy()).astype(np.float64)
-        blocks.append((sc.broadcast(ids), sc.broadcast(matrix)))
-    return blocks
+    lows = [F.lit(True), *(F.col("item_id") > int(b) for b in bounds)]
+    highs = [*(F.col("item_id") <= int(b) for b in bounds), F.lit(True)]
+    return [keyed.where(low & high) for low, high in zip(lows, highs)]
+
+
+def ship_items(items: DataFrame) -> tuple[Broadcast, Broadcast]:
+    """Send one range of items to the executors: their ids in order, and a matrix of their factors."""
+    local = items.orderBy("item_id").toPandas()
+    ids = local["item_id"].to_numpy().astype(np.int32)
+    matrix = np.array(local["features"].tolist(), np.float64).reshape(len(ids), -1)
+    sc = items.sparkSession.sparkContext
+    return sc.broadcast(ids), sc.broadcast(matrix)
+
+
+def item_blocks(items: DataFrame, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES) -> list:
+    """All items on the executors in bounded blocks, ``(ids, matrix)`` each, to be reused by many scoring runs."""
+    return [ship_items(part) for part in item_ranges(items, max_block_bytes)]
+
+
+def top_k_in_turn(
+    users: DataFrame, items: DataFrame, k: int = 50, decimals: int | None = None, max_block_bytes: int = DEFAULT_ITEM_BLOCK_BYTES
+) -> DataFrame:
+    """As ``top_k_with_blocks``, but with one block of ``items`` in memory at a time.
+
+    Each block's winners are stored before the next block is sent. Merging them is
+    exact, because every overall winner is a winner of its block.
+    """
+    parts = item_ranges(items, max_block_bytes)
+    if len(parts) <= 1:
+        return top_k_with_blocks(users, [ship_items(part) for part in parts], k, decimals)
+    winners = []
+    for part in parts:
+        block = ship_items(part)
+        winners.append(stored(top_k_with_blocks(users, [block], k, decimals), "block-winners"))
+        for sent in block:
+            sent.destroy()
+    return rank_within_user(reduce(DataFrame.union, winners).drop("rank"), k)
 
 
 def top_k_with_blocks(users: DataFrame, blocks: list, k: int = 50, decimals: int | None = None) -> DataFrame:
@@ -247,7 +265,7 @@ def similar_items(items: DataFrame, k: int = 50, decimals: int = 12) -> DataFram
     length = F.sqrt(dot("features", "features"))
     unit = scaled.select("item_id", F.transform("features", lambda x: x / length).alias("features"))
     queries = unit.select(F.col("item_id").alias("id"), "features", F.array("item_id").alias("exclude"))
-    return top_k_with_blocks(queries, item_blocks(unit), k, decimals).select(
+    return top_k_in_turn(queries, unit, k, decimals).select(
         F.col("user_id").alias("item_id"), "rank", F.col("item_id").alias("similar_id"), F.col("score").alias("similarity")
     )
 
@@ -316,8 +334,6 @@ def top_k_for_users(
     """Top k items for every user in ``users`` (``id, features``) among ``items`` (``item_id, features``).
 
     Returns ``user_id, rank, item_id, score`` with ranks 1..min(k, #items)
-    and no gaps. When the items span several blocks, the per-block winners
-    are merged by a per-user top-k, which is exact because every overall
-    winner is a winner of its block.
+    and no gaps.
     """
-    return top_k_with_blocks(users, item_blocks(items, max_block_bytes), k)
+    return top_k_in_turn(users, items, k, max_block_bytes=max_block_bytes)

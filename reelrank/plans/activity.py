@@ -10,7 +10,7 @@ from reelrank.operators.asof import latest_before
 from reelrank.plans import recommending
 from reelrank.plans.appending import EVENTS_SQL
 from reelrank.plans.recommending import BATCH_RECOMMEND_SQL
-from reelrank.plans.storage import append_table, new_folder, stored, write_table
+from reelrank.plans.storage import append_table, job_folder, new_folder, stored, write_table
 from reelrank.sources import tables
 
 
@@ -28,7 +28,7 @@ def latest_ratings(spark: SparkSession, folder: str, out: str | None = None) ->
     latest = F.max(F.struct("ts", (~F.isnan("rating")).alias("number"), "rating")).alias("latest")
     merged = rows.groupBy("user_id", "item_id").agg(latest, F.count(F.lit(1)).alias("n_merged"))
     merged = merged.select("user_id", "item_id", "latest.rating", "latest.ts", "n_merged")
-    return write_table(merged, out or new_folder(spark, "latest_ratings"))
+    return write_table(merged, out or job_folder(spark, "latest_ratings", folder))
 
 
 def store_submissions(submissions: DataFrame, out: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def recommendation_uptake(spark: SparkSession, folder: str, out: str | None = No
     time, however late it arrives. ``best_rank`` is the best-placed item among those rated.
     """
     requests = tables.rec_requests(spark, folder)
-    lists = recommending.batch_recommend(spark, folder).select("user_id", "item_id", "rank")
+    lists = stored(recommending.recommend_users(spark, folder, requests).select("user_id", "item_id", "rank"), "requested-lists")
     marks = requests.select("user_id", F.unix_micros("requested_at").alias("at"), "request_id")
     events = appends.distinct_events(tables.rating_events(spark, folder))
     events = events.select("user_id", "item_id", (F.col("ts_ms") * 1000).alias("at"))
@@ -77,7 +77,7 @@ def recommendation_uptake(spark: SparkSession, folder: str, out: str | None = No
     rows = requests.join(uptake, "request_id", "left").join(lengths, "user_id", "left").select(
         "request_id", "user_id", *(F.coalesce(n, F.lit(0)).alias(n) for n in counts), "best_rank"
     )
-    return write_table(rows, out or new_folder(spark, "uptake"))
+    return write_table(rows, out or job_folder(spark, "uptake", folder))
 
 
 LATEST_RATINGS_SQL = f"""

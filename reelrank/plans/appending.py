@@ -16,7 +16,7 @@ from reelrank.operators import appends, candidates as cand, scoring, splits
 from reelrank.plans import recommending
 from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.splitting import SEED_TABLE_SQL
-from reelrank.plans.storage import append_table, new_folder, shared_root
+from reelrank.plans.storage import append_table, job_folder, shared_root
 from reelrank.sources import tables
 
 
@@ -42,7 +42,7 @@ def append_seed_ratings(spark: SparkSession, folder: str, out: str | None = None
     New rows go to the append-only table ``out/seed``, which belongs to the
     stored seed table; running the job again on the same ``out`` adds nothing.
     """
-    out = out or new_folder(spark, "appended")
+    out = out or job_folder(spark, "appended-test", folder)
     apply_events(tables.rating_events(spark, folder), f"{out}/seed", f"{out}/ratings")
     return appends.append_seed_ratings(_seed(spark, folder), spark.read.parquet(f"{out}/seed"))
 
@@ -53,7 +53,7 @@ def append_ratings(spark: SparkSession, folder: str, split: str = "test", out: s
     New rows go to the append-only table ``out/ratings``, which belongs to the
     stored ratings table; running the job again on the same ``out`` adds nothing.
     """
-    out = out or new_folder(spark, "appended")
+    out = out or job_folder(spark, f"appended-{split}", folder)
     apply_events(tables.rating_events(spark, folder), f"{out}/seed", f"{out}/ratings", split)
     return appends.append_ratings(tables.ratings(spark, folder), spark.read.parquet(f"{out}/ratings"))
 
@@ -100,7 +100,7 @@ def apply_rating_events(spark: SparkSession, folder: str, out: str | None = None
 
     Returns the content of both tables after the run, one row per event.
     """
-    out = out or new_folder(spark, "applied_events")
+    out = out or job_folder(spark, "applied_events", folder)
     apply_events(tables.rating_events(spark, folder), f"{out}/seed", f"{out}/ratings")
     return spark.read.parquet(f"{out}/seed").unionByName(spark.read.parquet(f"{out}/ratings"))
 

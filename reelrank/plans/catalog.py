@@ -10,7 +10,7 @@ from reelrank.operators import co_rating, splits
 from reelrank.plans import recommending
 from reelrank.plans.loading import CATALOG_LINES_SQL, INGEST_CATALOG_FILES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.recommending import RATED_ITEMS_SQL, TOP_K_ALL_USERS_SQL
-from reelrank.plans.storage import append_table, new_folder, stored, write_table
+from reelrank.plans.storage import append_table, job_folder, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables, text
 
@@ -25,7 +25,7 @@ def co_rated_items(spark: SparkSession, folder: str, k: int = recommending.TOP_K
     ratings = tables.ratings(spark, folder)
     catalog = text.catalog_items(tables.movie_lines(spark, folder))
     found = co_rating.co_rated(ratings.select("user_id", "item_id"), catalog, k)
-    return write_table(found, out or new_folder(spark, "co_rated"))
+    return write_table(found, out or job_folder(spark, "co_rated", folder))
 
 
 def item_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def item_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalog = text.catalog_items(tables.movie_lines(spark, folder))
     rated = cand.rated_items(splits.seed_table(tables.personal_ratings(spark, folder)))
-    lists = recommending.top_k_all_users(spark, folder).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_lists"))
+    lists = recommending.top_k_for(spark, folder, None).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_lists"))
     ratings = tables.ratings(spark, folder).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     lookup = meta.metadata_lookup(tables.movie_meta(spark, folder)).select(F.col("id").alias("item"), F.lit(True).alias("has_metadata"))
 
@@ -72,15 +72,20 @@ def rating_month(ts: str = "ts") -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), "month")
 
 
-def add_to_audience(ratings: DataFrame, genres: DataFrame, summary: str) -> None:
-    """Append the summary of new ratings to the table at ``summary``; nothing stored is read again.
+def audience_summary(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """``genre, month, n_ratings, users``, where ``users`` is a sketch of the distinct users.
 
-    A row has a genre's and month's number of ratings and a sketch of their
-    users, which later merges with other rows as if all had been counted at once.
+    Summaries of other ratings can be added to the same table; their sketches merge
+    as if all ratings had been counted at once.
     """
     # Stored, so that Spark knows its size and can split popular items where it isn't small.
     rows = ratings.join(stored(genres, "item-genres"), "item_id").groupBy("genre", rating_month().alias("month"))
-    append_table(rows.agg(F.count(F.lit(1)).alias("n_ratings"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users")), summary)
+    return rows.agg(F.count(F.lit(1)).alias("n_ratings"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users"))
+
+
+def add_to_audience(ratings: DataFrame, genres: DataFrame, summary: str) -> None:
+    """Append the summary of new ratings to the table at ``summary``; nothing stored is read again."""
+    append_table(audience_summary(ratings, genres), summary)
 
 
 def audience(summaries: DataFrame) -> DataFrame:
@@ -92,13 +97,12 @@ def audience(summaries: DataFrame) -> DataFrame:
 
 
 def genre_audience(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """How many users rate each genre, by month and overall, about; from summaries below ``out``.
+    """How many users rate each genre, by month and overall, about; the summaries are written anew to ``out/summary``.
 
-    To add later ratings, call ``add_to_audience`` with them and the same summary table.
+    ``add_to_audience`` extends them with later ratings, and ``audience`` reads them.
     """
-    summary = f"{out or new_folder(spark, 'audience')}/summary"
-    add_to_audience(tables.ratings(spark, folder), item_genres(tables.movie_lines(spark, folder)), summary)
-    return audience(spark.read.parquet(summary))
+    summary = audience_summary(tables.ratings(spark, folder), item_genres(tables.movie_lines(spark, folder)))
+    return audience(write_table(summary, f"{out or job_folder(spark, 'audience', folder)}/summary"))
 
 
 ITEM_EXPOSURE_SQL = f"""

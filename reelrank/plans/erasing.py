@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import parse_int, strip_blanks
-from reelrank.plans.storage import new_folder, stored, write_table
+from reelrank.plans.storage import job_folder, stored, write_table
 from reelrank.sources import tables
 
 #: Whose row it is, for every table that holds rows of users.
@@ -38,7 +38,7 @@ def erase_users(spark: SparkSession, folder: str, users: Iterable[int] = (7,), o
     ``table_name, n_before, n_erased, n_left``, counted in the old and the new tables.
     Fails if a listed user is left in a new table. Lines without a user's number stay.
     """
-    out = out or new_folder(spark, "erased")
+    out = out or job_folder(spark, "erased", folder)
     listed = stored(spark.createDataFrame([(int(u),) for u in users], "_user bigint").distinct(), "users-to-erase")
 
     def erase(name: str, column: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import split_label
 from reelrank.operators.splits import positive_ratings, seed_table
-from reelrank.plans.storage import new_folder, stored, write_table
+from reelrank.plans.storage import job_folder, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables, text
 
@@ -51,7 +51,7 @@ def dedup_catalog(spark: SparkSession, folder: str, out: str | None = None) -> D
     """
     parsed = text.scan_catalog_lines(tables.movie_lines(spark, folder))
     catalog = text.catalog_last_wins(parsed).select("item_id", "name")
-    return write_table(catalog, out or new_folder(spark, "catalog"))
+    return write_table(catalog, out or job_folder(spark, "catalog", folder))
 
 
 def ingest_rating_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def ingest_rating_files(spark: SparkSession, folder: str, out: str | None = None
 
     Every line lands in exactly one of the two tables; both are replaced on a rerun.
     """
-    out = out or new_folder(spark, "rating_ingest")
+    out = out or job_folder(spark, "rating_ingest", folder)
     rows, _ = ingest_split(tables.rating_lines(spark, folder), out)
     return rows
 
@@ -91,7 +91,7 @@ def build_split_tables(spark: SparkSession, folder: str, out: str | None = None)
     Stored under ``out/ratings/split=<label>``, so later reads of one split
     prune the other partitions; a rerun replaces both tables.
     """
-    out = out or new_folder(spark, "split_tables")
+    out = out or job_folder(spark, "split_tables", folder)
     parsed = text.parse_rating_lines(tables.rating_lines(spark, folder))
     valid = parsed.where("valid").select(
         "line_id", "user_id", "item_id", "rating", "ts", (F.col("ts") % 10).cast("bigint").alias("split_key")
@@ -104,7 +104,7 @@ def build_split_tables(spark: SparkSession, folder: str, out: str | None = None)
 
 def ingest_catalog_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the catalog (last valid line per id) and a quarantine of invalid lines; return the catalog."""
-    out = out or new_folder(spark, "catalog_ingest")
+    out = out or job_folder(spark, "catalog_ingest", folder)
     catalog, quarantine = text.ingest_catalog_lines(tables.movie_lines(spark, folder))
     write_table(quarantine, f"{out}/quarantine")
     return write_table(catalog, f"{out}/catalog")
@@ -119,7 +119,7 @@ def load_text_files(spark: SparkSession, delivered: str, out: str | None = None)
     last delivered line of an item wins), each with a quarantine of the lines
     that don't parse. Returns ``source_file, n_lines, n_rejected, n_stored``.
     """
-    out = out or new_folder(spark, "text_files")
+    out = out or job_folder(spark, "text_files", delivered)
 
     def load(kind: str, ingest: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
         delivered_rows = stored(text.delivered_rows(spark, f"{delivered}/{kind}"), f"{kind}-lines")
@@ -144,7 +144,7 @@ def _ingest_seed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def valid_metadata(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write kept records and rejected documents of the raw metadata; return the rejected ones."""
-    out = out or new_folder(spark, "metadata_check")
+    out = out or job_folder(spark, "metadata_check", folder)
     scanned = write_table(meta.scan_metadata(tables.meta_json(spark, folder)), f"{out}/scanned")
     write_table(meta.kept_records(scanned), f"{out}/records")
     return write_table(meta.rejected_documents(scanned), f"{out}/rejected")
@@ -157,7 +157,7 @@ def metadata_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def metadata_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Raw metadata documents to the lookup table, with kept and rejected tables beside it."""
-    out = out or new_folder(spark, "metadata_refresh")
+    out = out or job_folder(spark, "metadata_refresh", folder)
     scanned = write_table(meta.scan_metadata(tables.meta_json(spark, folder)), f"{out}/scanned")
     records = write_table(meta.kept_records(scanned), f"{out}/records")
     write_table(meta.rejected_documents(scanned), f"{out}/rejected")
@@ -171,7 +171,7 @@ def load_metadata_files(spark: SparkSession, delivered: str, out: str | None = N
     gets ``lookup``, which is also returned, ``rejected`` with unfit records by file and
     place, and ``rejected_files`` with the files that aren't valid JSON, unchanged.
     """
-    out = out or new_folder(spark, "metadata_files")
+    out = out or job_folder(spark, "metadata_files", delivered)
     found = stored(meta.read_metadata_files(spark, delivered), "metadata-children")
     place = ("delivery", "source_file", "child_no")
     write_table(found.where("child_no IS NULL").select("delivery", "source_file", "doc"), f"{out}/rejected_files")

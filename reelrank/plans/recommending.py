@@ -17,7 +17,7 @@ from reelrank.operators import candidates as cand
 from reelrank.operators import export, scoring, splits
 from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.splitting import SEED_TABLE_SQL
-from reelrank.plans.storage import new_folder, stored, write_table
+from reelrank.plans.storage import job_folder, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables
 from reelrank.sources.text import catalog_items
@@ -135,12 +135,12 @@ def recommend_for_users(spark: SparkSession, folder: str, users: Iterable[int] |
 def batch_recommend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Nightly job: enriched top 50 for every user in the request table, written as a table."""
     requests = tables.rec_requests(spark, folder).select("user_id")
-    return write_table(recommend_users(spark, folder, requests), out or new_folder(spark, "recommendations"))
+    return write_table(recommend_users(spark, folder, requests), out or job_folder(spark, "recommendations", folder))
 
 
 def top_k_all_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 50 candidates for every user with factors, before enrichment, written as a table."""
-    return write_table(top_k_for(spark, folder, None), out or new_folder(spark, "top_k"))
+    return write_table(top_k_for(spark, folder, None), out or job_folder(spark, "top_k", folder))
 
 
 def export_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -151,7 +151,7 @@ def export_json(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     per line (``out/documents``) and returned, so scoring runs only once.
     """
     requests = tables.rec_requests(spark, folder).select("user_id")
-    path = out or new_folder(spark, "recommendations_json")
+    path = out or job_folder(spark, "recommendations_json", folder)
     recs = write_table(recommend_users(spark, folder, requests), f"{path}/rows")
     arrays = export.ranked_arrays(recs, requests)
     export.write_documents(arrays, f"{path}/documents")
@@ -178,8 +178,8 @@ def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K
     users = tables.user_factors(spark, folder).join(
         excluded.select(F.col("user_id").cast("bigint").alias("id"), "exclude"), "id", "left"
     )
-    ranked = scoring.top_k_with_blocks(users, scoring.item_blocks(items), k)
-    return write_table(ranked, out or new_folder(spark, "top_k_own"))
+    ranked = scoring.top_k_in_turn(users, items, k)
+    return write_table(ranked, out or job_folder(spark, "top_k_own", folder))
 
 
 def diverse_recommend(
@@ -191,14 +191,14 @@ def diverse_recommend(
     """
     items = candidate_factors(candidates(spark, folder), tables.item_factors(spark, folder))
     found = scoring.diverse_top_k(tables.user_factors(spark, folder), items, k, limit)
-    return write_table(found, out or new_folder(spark, "diverse"))
+    return write_table(found, out or job_folder(spark, "diverse", folder))
 
 
 def similar_items(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
     """The k catalog items most like each catalog item by the model's factors, written as a table."""
     catalog = catalog_items(tables.movie_lines(spark, folder))
     found = scoring.similar_items(candidate_factors(catalog, tables.item_factors(spark, folder)), k)
-    return write_table(found, out or new_folder(spark, "similar_items"))
+    return write_table(found, out or job_folder(spark, "similar_items", folder))
 
 
 # ---------------------------------------------------------------- histories
@@ -208,7 +208,7 @@ def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) ->
     """Every rating joined to its item's first metadata record, written as a table."""
     rows = meta.enrich(tables.ratings(spark, folder), shared_lookup(spark, folder))
     enriched = rows.select("user_id", "item_id", "rating", "ts", "title", "year", "poster", "plot")
-    return write_table(enriched, out or new_folder(spark, "enriched_ratings"))
+    return write_table(enriched, out or job_folder(spark, "enriched_ratings", folder))
 
 
 def user_history(spark: SparkSession, folder: str, u: int = 7) -> DataFrame:
@@ -227,7 +227,7 @@ def histories_for(spark: SparkSession, folder: str, users: DataFrame) -> DataFra
 def history_for_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Enriched history of every user who sent a request, written as a table."""
     requests = tables.rec_requests(spark, folder).select("user_id")
-    return write_table(histories_for(spark, folder, requests), out or new_folder(spark, "histories"))
+    return write_table(histories_for(spark, folder, requests), out or job_folder(spark, "histories", folder))
 
 
 def export_history_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -237,7 +237,7 @@ def export_history_json(spark: SparkSession, folder: str, out: str | None = None
     per line (``out/documents``) and returned: ``user_id, page, n, json``.
     """
     requests = tables.rec_requests(spark, folder).select("user_id")
-    path = out or new_folder(spark, "histories_json")
+    path = out or job_folder(spark, "histories_json", folder)
     pages = write_table(export.history_pages(histories_for(spark, folder, requests), requests), f"{path}/pages")
     export.write_pages(pages, f"{path}/documents")
     return pages

@@ -11,6 +11,7 @@ write to a disk of their own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -39,6 +40,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job over the tables in ``folder`` writes if not told otherwise: the same place each time, so a rerun replaces or continues its output."""
+    return f"{shared_root(spark)}/jobs/{job}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return a reader of what was written."""
     writer = df.write.mode("overwrite")

@@ -114,3 +114,17 @@ def test_text_files_load_into_tables_with_a_report(spark, tmp_path):
     assert {(r.item_id, r.name) for r in spark.read.parquet(f"{out}/catalog").collect()} == {(7, "New"), (8, "Kept")}
     assert [r.line for r in spark.read.parquet(f"{out}/seed_quarantine").collect()] == ["0::x::NaN::4"]
     assert [r.split_key for r in spark.read.parquet(f"{out}/ratings").collect()] == [6]
+
+
+def test_catalog_scan_fails_on_a_line_without_a_name(spark):
+    schema = "line_id bigint, source_file string, line_no bigint, line string"
+    lines = spark.createDataFrame([(1, "a.dat", 1, "5::A film::Drama"), (2, "a.dat", 2, "6::")], schema)
+    with pytest.raises(Exception, match="malformed catalog line a.dat:2"):
+        text.scan_catalog_lines(lines).collect()
+
+
+def test_checked_load_fails_without_a_positive_rating(spark, tmp_path):
+    ratings = spark.createDataFrame([(0, 1, 0.0, 1), (0, 2, -1.0, 1), (0, 3, float("nan"), 1)], "user_id int, item_id int, rating double, ts bigint")
+    ratings.write.parquet(str(tmp_path / "personal_ratings.parquet"))
+    with pytest.raises(ValueError, match="no positive"):
+        loading.load_ratings_checked(spark, str(tmp_path))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import model
-from reelrank.plans import appending, storage, training
+from reelrank.plans import appending, loading, recommending, splitting, storage, training
 from reelrank.sources import tables
 
 
@@ -75,3 +76,36 @@ def test_refresh_publishes_a_model_and_applies_events_once(spark, small, monkeyp
     assert training.published_model(spark, out) != first
     assert {(r.user_id, r["rank"], r.item_id) for r in again} == {(r.user_id, r["rank"], r.item_id) for r in found}
     assert spark.read.parquet(f"{out}/seed").count() + spark.read.parquet(f"{out}/ratings").count() == events
+
+
+def test_a_failed_write_leaves_the_published_model_whole(spark, small, monkeypatch):
+    out = storage.new_folder(spark, "test-publish")
+    metrics = training.train_and_validate(spark, small, iterations=5, out=out).first()
+    counts = splitting.split_counts(spark, small).first()
+    assert [metrics[c] for c in counts.asDict()] == list(counts)
+    # Predicting the training mean for every validation rating does worse.
+    mean = splitting.training_set(spark, small).agg(F.avg("rating")).first()[0]
+    spread = splitting.validation_split(spark, small).agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
+    assert metrics.rmse_scored < spread
+
+    before = training.published_model(spark, out)
+    monkeypatch.setattr(training.evaluate, "error_metrics", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.train_and_validate(spark, small, iterations=1, out=out)
+    assert training.published_model(spark, out) == before
+    assert spark.read.parquet(f"{before}/item_factors").count() > 0
+
+
+def test_grid_search_prefers_weak_regularisation(spark, small):
+    rows = training.grid_search(spark, small).collect()
+    (best,) = [r for r in rows if r.is_best]
+    assert len(rows) == 8 and best["lambda"] == 0.1
+    assert all(r.rmse > best.rmse for r in rows if r["lambda"] == 10)
+
+
+def test_reruns_replace_their_output(spark, small):
+    for job in (recommending.batch_recommend, loading.build_split_tables, loading.dedup_catalog, appending.apply_rating_events):
+        first = job(spark, small)
+        files, rows = {f.rsplit("/", 1)[0] for f in first.inputFiles()}, first.count()
+        again = job(spark, small)
+        assert {f.rsplit("/", 1)[0] for f in again.inputFiles()} == files and again.count() == rows
