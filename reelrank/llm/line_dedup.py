@@ -9,6 +9,7 @@ batches; lines themselves are never joined or compared.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,7 +26,8 @@ from reelrank.plans import storage
 
 MIN_CHARS = 10
 SHARD_LINES = 50_000
-SPREAD = 8
+#: Fewest tasks that share a shard's probes, and how many probes of repeated lines make it more.
+SPREAD, TASK_LINES = 8, 1_000_000
 
 
 def _hash_lines(docs: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
@@ -57,18 +59,19 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return texts.mapInArrow(partial(_hash_lines, min_chars=min_chars), schema)
 
 
-def _build_shard(lines: pd.DataFrame) -> pd.DataFrame:
+def _build_shard(lines: pd.DataFrame, task_lines: int) -> pd.DataFrame:
     address, fingerprint = (lines[c].to_numpy().view(np.uint64) for c in ("address", "fingerprint"))
     packed = perfect_hash.build(address, fingerprint)
     order = np.argsort(perfect_hash.index(packed, address, fingerprint))
     arrays = {c: [lines[c].to_numpy(np.int64)[order].tobytes()] for c in ("fingerprint", "copies", "first_id")}
-    return pd.DataFrame({"shard": lines["shard"].iloc[:1].to_numpy(), "perfect_hash": [packed]} | arrays)
+    parts = max(SPREAD, -(-int(lines["copies"].sum()) // task_lines))
+    return pd.DataFrame({"shard": lines["shard"].iloc[:1].to_numpy(), "parts": [parts], "perfect_hash": [packed]} | arrays)
 
 
-def repeated_line_index(lines: DataFrame, shard_lines: int = SHARD_LINES) -> DataFrame:
+def repeated_line_index(lines: DataFrame, shard_lines: int = SHARD_LINES, task_lines: int = TASK_LINES) -> DataFrame:
     """The shards over lines found in two or more documents, about ``shard_lines`` lines each.
 
-    Columns: ``shard``, ``perfect_hash`` and the packed int64
+    Columns: ``shard``, ``parts`` (the tasks that share its probes), ``perfect_hash`` and the packed int64
     arrays ``fingerprint``, ``copies`` and ``first_id``.
     """
     repeated = storage.stored(
@@ -80,9 +83,9 @@ def repeated_line_index(lines: DataFrame, shard_lines: int = SHARD_LINES) -> Dat
     )
     shards = repeated.count() // shard_lines + 1
     shard = F.pmod("address", F.lit(shards)).alias("shard")
-    schema = "shard long, perfect_hash binary, fingerprint binary, copies binary, first_id binary"
+    schema = "shard long, parts int, perfect_hash binary, fingerprint binary, copies binary, first_id binary"
     return storage.stored(
-        repeated.select(shard, "*").groupBy("shard").applyInPandas(_build_shard, schema), "line-index"
+        repeated.select(shard, "*").groupBy("shard").applyInPandas(lambda rows: _build_shard(rows, task_lines), schema), "line-index"
     ).withColumn("shards", F.lit(shards))
 
 
@@ -106,19 +109,21 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     """``doc_id, line_no`` of every line that a document with a smaller id holds too.
 
-    A shard's probes are spread over eight tasks by document, so a line that
-    most documents share doesn't land in one, and stream past the arrays.
+    A shard's probes are spread over eight tasks or more by document, the more
+    the more copies its lines have, and stream past the arrays. So a
+    line that most documents share never lands in one task.
     """
     shards = index.select("shards").first()
     if shards is None:
         return lines.select("doc_id", "line_no").limit(0)
-    probes = lines.select(
-        F.pmod("address", F.lit(shards[0])).alias("shard"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("part"),
+    # Few shards are busy: each has a million copies for each of its parts.
+    busy = index.where(F.col("parts") > SPREAD).select("shard", "parts")
+    probes = lines.withColumn("shard", F.pmod("address", F.lit(shards[0]))).join(F.broadcast(busy), "shard", "left").select(
+        "shard", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(SPREAD))).alias("part"),
         "address", "fingerprint", "doc_id", "line_no",
     )
     arrays = index.select(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<long>")).alias("part"),
+        "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1).cast("array<long>")).alias("part"),
         "perfect_hash", F.col("fingerprint").alias("fingerprints"), F.col("first_id").alias("first_ids"),
         # Filled in so that the columns stay integers in pandas.
         *(F.lit(0).cast("long").alias(c) for c in ("address", "fingerprint", "doc_id")), F.lit(0).alias("line_no"),
@@ -127,22 +132,23 @@ def repeated_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
         arrays.unionByName(probes, allowMissingColumns=True)
         .repartition("shard", "part")
         .sortWithinPartitions("part", "shard", F.col("perfect_hash").isNull())
-        .withColumn("shard", F.col("shard") * SPREAD + F.col("part"))
+        .withColumn("shard", F.shiftleft("shard", 24) + F.col("part"))
         .mapInPandas(_probe, "doc_id long, line_no int")
     )
 
 
 def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column has the numbers of the lines to drop from ``text``."""
     for batch in slices(batches):
-        texts = []
-        for text, numbers in zip(batch["text"], batch["_dropped"]):
+        texts, at = [], batch.schema.get_field_index("text")
+        for text, numbers in zip(batch.column(at), batch.column(batch.num_columns - 1)):
             if numbers.is_valid:
                 drop = set(numbers.as_py())
                 texts.append("\n".join(line for i, line in enumerate(text.as_py().split("\n")) if i not in drop))
             else:
                 texts.append(text.as_py())
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns(["_dropped"])
+        kept = batch.select(range(batch.num_columns - 1))
+        yield kept.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -155,17 +161,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """
     lines = storage.stored(line_hashes(docs, min_chars), "line-hashes")
     dropped = repeated_lines(lines, repeated_line_index(lines))
-    numbers = storage.stored(
-        dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped")), "dropped-lines"
-    ).withColumnRenamed("doc_id", "_doc_id")
+    # Names that no column of the documents has.
+    owner, numbers = (f"{name}_{uuid.uuid4().hex}" for name in ("owner", "numbers"))
+    gone = storage.stored(dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("lines")), "dropped-lines").toDF(owner, numbers)
     text = F.coalesce("text", F.lit(""))
     # Documents with repeated lines are as many as the corpus makes them, so they are never broadcast.
     docs = docs.drop("n_lines", "n_dropped")
-    joined = docs.withColumn("text", text).join(numbers.hint("merge"), F.col("doc_id") == F.col("_doc_id"), "left")
+    joined = docs.withColumn("text", text).join(gone.hint("merge"), F.col("doc_id") == F.col(owner), "left")
     counted = joined.select(
         *docs.columns,
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        "_dropped",
+        F.coalesce(F.size(numbers), F.lit(0)).cast("long").alias("n_dropped"),
+        numbers,
     )
-    return counted.mapInArrow(_cut_lines, counted.drop("_dropped").schema)
+    return counted.mapInArrow(_cut_lines, counted.drop(numbers).schema)

@@ -105,6 +105,19 @@ def test_lines_stay_in_the_first_document_that_holds_them(spark):
     assert found.columns == ["doc_id", "text", "fingerprint", "n_lines", "n_dropped"]
 
 
+def test_a_line_of_most_documents_is_shared_by_many_tasks(spark):
+    # Made-up documents with columns named like helpers.
+    rows = [(i, f"the same long line\nline number {i} alone", "x", i) for i in range(3000)] + [(9000, "word " * 300_000 + "\nthe same long line", "x", 0)]
+    docs = frame(spark, rows, "doc_id long, text string, _dropped string, shard long").withColumn("_doc_id", F.lit(1))
+    lines = storage.stored(line_dedup.line_hashes(docs), "lines")
+    index = line_dedup.repeated_line_index(lines, task_lines=100)
+    assert index.first().parts == 31
+    assert line_dedup.repeated_lines(lines, index).count() == 3000
+    found = line_dedup.drop_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert found.where("n_dropped = 1 AND n_lines = 2").count() == 3000 and found.where("doc_id = 5").first().text == "line number 5 alone"
+
+
 def test_line_dedup_without_repeats_or_rows(spark):
     assert line_dedup.drop_repeated_lines(frame(spark, [])).count() == 0
     only = line_dedup.drop_repeated_lines(frame(spark, [(1, "a single line of text"), (None, "a single line of text")]))
