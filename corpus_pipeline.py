@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, folder)``, where ``folder`` holds the
 tables ``documents``, ``labels`` and ``benchmark``, and its result is written
 before the next stage reads it, so a lost executor never costs more than one
 stage. All stages but the last return the columns of ``documents``.
+
+Null text counts as empty text in every stage, repeated rows are judged each
+by itself unless a stage says otherwise, and empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -16,18 +19,24 @@ from reelrank.plans import storage
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Only documents that the quality classifier accepts go on."""
+    """Only documents that the quality classifier accepts go on; without labels all have the same score."""
     return quality.keep_good(docs, jobs.quality_labels(spark, folder))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lines that an earlier document holds are cut out of the text."""
+    """Lines that an earlier document holds are cut out of the text.
+
+    Rows that repeat an id count as one document, and documents without an id keep all lines.
+    """
     kept = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies goes on, the one with the smallest id."""
+    """One document of each group of near copies goes on, the one with the smallest id.
+
+    Texts without words are near copies of each other.
+    """
     return simhash.keep_one(docs)
 
 
@@ -37,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every remaining document's piece ids."""
+    """Every remaining document's piece ids; empty texts have none."""
     return sentencepiece.encode_documents(docs, jobs.piece_table(spark))
 
 

@@ -27,7 +27,7 @@ def latest_before(events: DataFrame, marks: DataFrame, key: str, mark_id: str, s
     slices = starts.unionByName(rows.select(starts.columns)).groupBy(key, "_slice").agg(latest.alias("_latest"))
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.withColumn("_latest", F.last("_latest", ignorenulls=True).over(earlier)).where("_latest IS NOT NULL")
-    carried = carried.select(key, f"_latest.at", f"_latest.{mark_id}", F.lit(0).alias("_event"), "_slice")
+    carried = carried.select(key, "_latest.at", f"_latest.{mark_id}", F.lit(0).alias("_event"), "_slice")
 
     # Marks come before events of the same time.
     so_far = Window.partitionBy(key, "_slice").orderBy("at", "_event", mark_id).rowsBetween(Window.unboundedPreceding, 0)
