@@ -19,17 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelrank.llm import words
-from reelrank.plans import storage
+from reelrank.llm import vocabulary, words
 
 #: The same cuts as ``_cuts`` makes. No character from U+00C0 to U+07FF is white space.
 CUT = r"(?<=[!-~À-߿])(?=[ \t\n\x0B\f\r])|(?<=[A-Za-z])(?=[.,;:!?])"
-#: Words in the shared table, at most, and the bytes of its longest word.
-TABLE_WORDS = 1 << 18
-LONGEST = 64
 #: Bytes of text that are encoded together; a longer text is encoded alone.
 TOGETHER = 1 << 22
 #: Words handed to the tokenizer at once, whose answers take far more room than the ids in them.
@@ -75,26 +70,14 @@ def _encode_words(found: pa.Array, definition: str) -> pa.LargeListArray:
     return pa.concat_arrays(lists)
 
 
-def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> DataFrame:
-    """``word, ids`` of the most frequent words in ``text``, ``size`` at most.
-
-    Words that occur once are not worth a place. Equally frequent words are
-    in the table together or not at all, and so are words whose counts
-    differ by less than a tenth, so it may hold fewer than ``size``.
-    """
-    word = F.explode(F.split("text", CUT)).alias("word")
-    counts = docs.select(word).where(F.octet_length("word").between(1, LONGEST)).groupBy("word").count()
-    level = F.floor(F.log2("count") * 8).alias("level")
-    counts = storage.stored(counts.where("count > 1").select("word", level), "word-counts")
-    levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
-    fitting = np.cumsum([n for _, n in levels]) <= size
-    least = levels[int(fitting.sum()) - 1][0] if fitting.any() else 1 << 10
+def word_table(docs: DataFrame, definition: str, size: int = vocabulary.TABLE_WORDS) -> DataFrame:
+    """``word, ids`` of the most frequent words in ``text``, ``size`` at most."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"word": batch["word"], "ids": _encode_words(batch["word"], definition).cast(pa.list_(pa.int32()))})
 
-    return counts.where(F.col("level") >= least).select("word").mapInArrow(encoded, "word string, ids array<int>")
+    return vocabulary.frequent_words(docs, CUT, size).mapInArrow(encoded, "word string, ids array<int>")
 
 
 def _cuts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import sentencepiece
@@ -50,6 +52,25 @@ def test_paths_have_the_best_score(spark, pieces):
         assert sum(cost[i] for i in row.piece_ids) == pytest.approx(best(data), abs=1e-3 * len(data))
 
 
+def test_rows_and_tasks_find_the_same_paths(spark, pieces):
+    """Frequent words are encoded as rows and the others inside tasks, long ones alone; all ways agree, ties included."""
+    loaded = sentencepiece.load_pieces(pieces)
+    found = [" the", " cat", " thethe", "  the", " aaaaa", " naïve", " 東京", " \x00\x7f", " tat", " ", " catthecatat"]
+    rows = spark.createDataFrame([(bytearray(w.encode()),) for w in found], "word binary")
+    by_rows = {bytes(r.word).decode(): r.ids for r in sentencepiece.encode_words(rows, loaded).collect()}
+    inside = sentencepiece._encode_distinct(pa.array([w.encode() for w in found], pa.large_binary()), loaded).to_pylist()
+    alone = [sentencepiece._encode_long(np.frombuffer(w.encode(), np.uint8), loaded).tolist() for w in found]
+    assert by_rows == dict(zip(found, inside)) == dict(zip(found, alone))
+
+
+def test_long_words_are_encoded_in_parts(pieces, monkeypatch):
+    loaded = sentencepiece.load_pieces(pieces)
+    data = np.frombuffer((" " + "thecataaatathe" * 40).encode(), np.uint8)
+    whole = sentencepiece._encode_long(data, loaded).tolist()
+    monkeypatch.setattr(sentencepiece, "TOGETHER", 7)
+    assert sentencepiece._encode_long(data, loaded).tolist() == whole
+
+
 def test_a_table_without_all_bytes_is_refused(pieces):
     with pytest.raises(ValueError, match="byte pieces"):
         sentencepiece.load_pieces(pieces.where("id != 65"))
