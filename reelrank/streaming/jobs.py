@@ -138,6 +138,27 @@ def late_events(spark: SparkSession, out: str) -> DataFrame:
     return events.where(F.col("arrival") == LATE).join(on_time, "event_id", "left_anti").drop("arrival", "batch")
 
 
+def session_stream(events: DataFrame, out: str, checkpoint: str, gap: str = "30 minutes", available_now: bool = True) -> StreamingQuery:
+    """Write each user's sessions to ``out``: ratings in one go, each at most ``gap`` after the one before.
+
+    An event counts once, at its own time; one received more than a day after
+    that is late and belongs to no session. Ratings that are no number count, but
+    not in the mean. A session is written once no event can extend it without being late, so it never changes afterwards. Open
+    sessions are kept in the checkpoint, also across restarts, and the
+    state grows with the events of the last two days, not with the feed.
+    """
+    events.sparkSession.conf.set(STATE_STORE_KEY, ROCKSDB)
+    # Events arrive in the order of ``received_at``, so one that is on time is never behind the watermark.
+    delay = F.unix_micros("received_at") - F.col("ts_ms") * 1000
+    on_time = events.where(delay <= trending.DAY_MICROS).withColumn("at", F.timestamp_millis("ts_ms")).withWatermark("at", "1 day")
+    firsts = on_time.dropDuplicatesWithinWatermark(["event_id"])
+    sessions = firsts.groupBy("user_id", F.session_window("at", gap).alias("session")).agg(
+        F.max("at").alias("last_at"), F.count(F.lit(1)).alias("n_ratings"), F.avg(F.when(~F.isnan("rating"), F.col("rating"))).alias("mean_rating")
+    )
+    sessions = sessions.select("user_id", F.col("session.start").alias("started_at"), "last_at", "n_ratings", "mean_rating")
+    return _start(sessions, out, checkpoint, [], available_now)
+
+
 def serve_request_stream(
     requests: DataFrame,
     user_factors: DataFrame,

@@ -78,3 +78,27 @@ def test_trending_lists_do_not_depend_on_batches(spark):
     assert [r for r in found[0] if r[0] == "2024-01-01"] == [("2024-01-01", 1, 5, 2), ("2024-01-01", 2, 9, 1)]
     assert [r for r in found[0] if r[0] == "2024-01-03"] == [("2024-01-03", 1, 9, 2), ("2024-01-03", 2, 5, 1)]
     assert len(found[0]) == 3 + 2 * 4 + 2 + 2 * 2 + 5
+
+
+def test_sessions_do_not_depend_on_batches(spark):
+    base = tempfile.mkdtemp(prefix="sessions-")
+    minute, day = dt.timedelta(minutes=1), dt.timedelta(days=1)
+    millis = lambda at: round((at - T0).total_seconds() * 1000) + 1_704_067_200_000
+    # Made-up events as (id, user, rating, own time, delay): two ratings in one go that a delayed third joins to
+    # a fourth, one exactly a pause later, a redelivery, one after a longer pause with a late event in it, another
+    # user, and one that ends the sessions.
+    made = [
+        (1, 7, 1.0, T0, minute), (2, 7, 2.0, T0 + 20 * minute, minute), (4, 7, 4.0, T0 + 70 * minute, minute), (5, 7, 5.0, T0 + 100 * minute, minute),
+        (3, 7, 3.0, T0 + 45 * minute, 600 * minute), (1, 7, 1.0, T0, 700 * minute), (6, 8, 2.0, T0 + 30 * minute, 23 * 60 * minute),
+        (9, 7, 5.0, T0 + 131 * minute, 22 * 60 * minute), (7, 7, 0.5, T0 + 125 * minute, 25 * 60 * minute), (8, 8, 3.0, T0 + 3 * day, minute),
+    ]
+    rows = [(i, user, 1, rating, millis(at), at + delay) for i, user, rating, at, delay in made]
+    found = []
+    for name, cuts in (("one", [10]), ("many", [2, 4, 5, 7, 10])):
+        landing, out, ckpt = (os.path.join(base, name, p) for p in ("landing", "out", "ckpt"))
+        for low, high in zip([0, *cuts], cuts):
+            spark.createDataFrame(rows[low:high], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            jobs.session_stream(spark.readStream.schema(EVENT_SCHEMA).parquet(landing), out, ckpt).awaitTermination()
+        found.append(sorted((r.user_id, r.started_at, r.last_at, r.n_ratings, r.mean_rating) for r in spark.read.parquet(out).collect()))
+    first = [(7, T0, T0 + 100 * minute, 5, 3.0), (7, T0 + 131 * minute, T0 + 131 * minute, 1, 5.0), (8, T0 + 30 * minute, T0 + 30 * minute, 1, 2.0)]
+    assert found == [first, first]
