@@ -143,9 +143,10 @@ def session_stream(events: DataFrame, out: str, checkpoint: str, gap: str = "30
 
     An event counts once, at its own time; one received more than a day after
     that is late and belongs to no session. Ratings that are no number count, but
-    not in the mean. A session is written once no event can extend it without being late, so it never changes afterwards. Open
-    sessions are kept in the checkpoint, also across restarts, and the
-    state grows with the events of the last two days, not with the feed.
+    not in the mean. A session is written once no event can extend it without
+    being late, so it never changes afterwards. Open sessions are kept in the
+    checkpoint, also across restarts, and the state grows with the events of
+    the last two days, not with the feed.
     """
     events.sparkSession.conf.set(STATE_STORE_KEY, ROCKSDB)
     # Events arrive in the order of ``received_at``, so one that is on time is never behind the watermark.
