@@ -10,7 +10,7 @@ from reelrank.operators.asof import latest_before
 from reelrank.plans import recommending
 from reelrank.plans.appending import EVENTS_SQL
 from reelrank.plans.recommending import BATCH_RECOMMEND_SQL
-from reelrank.plans.storage import append_table, job_folder, new_folder, stored, write_table
+from reelrank.plans.storage import append_table, job_folder, leaves_only_output, new_folder, stored, write_table
 from reelrank.sources import tables
 
 
@@ -54,6 +54,7 @@ def store_submissions(submissions: DataFrame, out: str | None = None) -> DataFra
     return dated
 
 
+@leaves_only_output
 def recommendation_uptake(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """For each request, how many of the listed items its user rated before asking again, written as a table.
 

@@ -10,7 +10,7 @@ from reelrank.operators import co_rating, splits
 from reelrank.plans import recommending
 from reelrank.plans.loading import CATALOG_LINES_SQL, INGEST_CATALOG_FILES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.recommending import RATED_ITEMS_SQL, TOP_K_ALL_USERS_SQL
-from reelrank.plans.storage import append_table, job_folder, stored, write_table
+from reelrank.plans.storage import append_table, job_folder, leaves_only_output, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables, text
 
@@ -20,6 +20,7 @@ SKETCH_SIZE = 13
 MILLISECONDS = 100_000_000_000
 
 
+@leaves_only_output
 def co_rated_items(spark: SparkSession, folder: str, k: int = recommending.TOP_K, out: str | None = None) -> DataFrame:
     """For each catalog item the k items most significantly rated by the same users, written as a table."""
     ratings = tables.ratings(spark, folder)
@@ -96,6 +97,7 @@ def audience(summaries: DataFrame) -> DataFrame:
     return monthly.unionByName(total)
 
 
+@leaves_only_output
 def genre_audience(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """How many users rate each genre, by month and overall, about; the summaries are written anew to ``out/summary``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import parse_int, strip_blanks
-from reelrank.plans.storage import job_folder, stored, write_table
+from reelrank.plans.storage import job_folder, leaves_only_output, stored, write_table
 from reelrank.sources import tables
 
 #: Whose row it is, for every table that holds rows of users.
@@ -30,6 +30,7 @@ def _owner(column: str) -> Column:
     return parse_int(strip_blanks(F.substring_index("line", "::", 1))).cast("bigint")
 
 
+@leaves_only_output
 def erase_users(spark: SparkSession, folder: str, users: Iterable[int] = (7,), out: str | None = None) -> DataFrame:
     """Write every table that holds rows of users anew below ``out``, without the rows of ``users``.
 

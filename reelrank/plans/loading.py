@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import split_label
 from reelrank.operators.splits import positive_ratings, seed_table
-from reelrank.plans.storage import job_folder, stored, write_table
+from reelrank.plans.storage import job_folder, leaves_only_output, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables, text
 
@@ -164,6 +164,7 @@ def metadata_refresh(spark: SparkSession, folder: str, out: str | None = None) -
     return write_table(meta.metadata_lookup(records), f"{out}/lookup")
 
 
+@leaves_only_output
 def load_metadata_files(spark: SparkSession, delivered: str, out: str | None = None) -> DataFrame:
     """Load delivered metadata files into the lookup table, each id's first record by delivery and place in the file.
 

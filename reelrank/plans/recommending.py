@@ -17,7 +17,7 @@ from reelrank.operators import candidates as cand
 from reelrank.operators import export, scoring, splits
 from reelrank.plans.loading import CATALOG_LINES_SQL, METADATA_LOOKUP_SQL
 from reelrank.plans.splitting import SEED_TABLE_SQL
-from reelrank.plans.storage import job_folder, stored, write_table
+from reelrank.plans.storage import job_folder, leaves_only_output, stored, write_table
 from reelrank.sources import metadata as meta
 from reelrank.sources import tables
 from reelrank.sources.text import catalog_items
@@ -132,17 +132,20 @@ def recommend_for_users(spark: SparkSession, folder: str, users: Iterable[int] |
     return recommend_users(spark, folder, wanted)
 
 
+@leaves_only_output
 def batch_recommend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Nightly job: enriched top 50 for every user in the request table, written as a table."""
     requests = tables.rec_requests(spark, folder).select("user_id")
     return write_table(recommend_users(spark, folder, requests), out or job_folder(spark, "recommendations", folder))
 
 
+@leaves_only_output
 def top_k_all_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 50 candidates for every user with factors, before enrichment, written as a table."""
     return write_table(top_k_for(spark, folder, None), out or job_folder(spark, "top_k", folder))
 
 
+@leaves_only_output
 def export_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One JSON array of recommendation records per requesting user, written to a folder.
 
@@ -158,6 +161,7 @@ def export_json(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return arrays
 
 
+@leaves_only_output
 def top_k_all_users_exclude_own(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
     """Top k for every user with factors, excluding each user's own history instead of the seed user's items.
 
@@ -204,6 +208,7 @@ def similar_items(spark: SparkSession, folder: str, k: int = TOP_K, out: str | N
 # ---------------------------------------------------------------- histories
 
 
+@leaves_only_output
 def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every rating joined to its item's first metadata record, written as a table."""
     rows = meta.enrich(tables.ratings(spark, folder), shared_lookup(spark, folder))
@@ -224,12 +229,14 @@ def histories_for(spark: SparkSession, folder: str, users: DataFrame) -> DataFra
     return meta.enrich(rows, shared_lookup(spark, folder)).select(*HISTORY_COLUMNS)
 
 
+@leaves_only_output
 def history_for_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Enriched history of every user who sent a request, written as a table."""
     requests = tables.rec_requests(spark, folder).select("user_id")
     return write_table(histories_for(spark, folder, requests), out or job_folder(spark, "histories", folder))
 
 
+@leaves_only_output
 def export_history_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every requesting user's enriched history as JSON arrays of a thousand records, page by page.
 

@@ -13,11 +13,17 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: By thread, the folders that :func:`stored` has made since the innermost :func:`temporary_tables` began.
+_temporary: dict[int, list[str]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,7 +66,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs a reread instead of a
     recomputation, and gives the planner the true size of the rows.
     """
-    return write_table(df, new_folder(df.sparkSession, name))
+    path = new_folder(df.sparkSession, name)
+    _temporary.get(threading.get_ident(), []).append(path)
+    return write_table(df, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`stored` writes inside the block when the block ends, also if it fails.
+
+    Results that are read later must be written by :func:`write_table` before that.
+    """
+    thread = threading.get_ident()
+    outer, _temporary[thread] = _temporary.get(thread), []
+    try:
+        yield
+    finally:
+        made = _temporary.pop(thread)
+        if outer is not None:
+            _temporary[thread] = outer
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def leaves_only_output(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For jobs whose result is a written table: the tables they store on the way are deleted when they end."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *args, **options)
+
+    return run
 
 
 def append_table(df: DataFrame, path: str) -> None:
