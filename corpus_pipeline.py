@@ -60,8 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages in turn over the table ``documents``."""
+    """All stages in turn over the table ``documents``; what a stage stores on the way is deleted once its result is written."""
     docs = jobs.table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = storage.stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        result = storage.new_folder(spark, name.replace(" ", "-"))
+        with storage.temporary_tables(spark):
+            docs = storage.write_table(stage(spark, docs, folder), result)
     return docs
