@@ -1,28 +1,31 @@
 """Items rated by the same users more often than chance would have it.
 
 Pairs of items are never written out user by user, which a heavy user would
-make explode. Items are cut into blocks. A user's list of items, bounded by the
-catalog, goes once to every block it touches, and a task counts into a
-matrix of its block's items against all items, whatever the number of
-users. Busy blocks are shared by several tasks, whose rows are added up
-item by item.
+make explode. Items are dealt into groups. For each two groups one task counts
+in a square matrix how many users rated both items of a pair, and keeps each
+item's best companions there. An entry of a user's list is sent once for every
+group, so what is sent grows with the ratings, however many items a user
+rated, and the counts themselves never leave their task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.plans.storage import stored
 
-#: Items in a block: a task's matrix has this many rows and a column for each item.
-BLOCK = 128
-#: Item entries that one task counts, about, before a block is shared.
-ENTRIES = 20_000_000
+#: Items in a group, at most: a task's matrix has this many rows and columns.
+BLOCK = 4096
+#: Pairs that a task counts at one time, about.
+ENTRIES = 2_000_000
+#: Users whose lists are sent together; times ``BLOCK`` it must fit in 32 bits.
+USERS = 10_000
 
 SCHEMA = "item_id int, rank int, other_id int, n_both long, score double"
 
@@ -40,6 +43,22 @@ def _log_ratio(both: np.ndarray, one: int, other: np.ndarray, users: int) -> np.
     return 2 * (part(both, one, other) + mixed + part(neither, users - one, users - other))
 
 
+def _count(matrix: np.ndarray, ones: np.ndarray, others: np.ndarray, entries: int) -> None:
+    """Add each user's pairs of an item in ``ones`` and one in ``others``; both hold user * width + item, users in order."""
+    width = len(matrix)
+    (user, row), (other_user, column) = np.divmod(ones.astype(np.int64), width), np.divmod(others.astype(np.int64), width)
+    first = np.searchsorted(other_user, user)
+    n = np.searchsorted(other_user, user, "right") - first
+    before = np.concatenate([[0], np.cumsum(n)])
+    start = 0
+    while start < len(row):
+        stop = max(start + 1, int(np.searchsorted(before, before[start] + entries, "right")) - 1)
+        size = n[start:stop]
+        at = np.repeat(first[start:stop] - before[start:stop], size) + np.arange(before[start], before[stop])
+        np.add.at(matrix.reshape(-1), np.repeat(row[start:stop] * width, size) + column[at], np.int32(1))
+        start = stop
+
+
 def co_rated(ratings: DataFrame, catalog: DataFrame, k: int = 50, block: int = BLOCK, entries: int = ENTRIES) -> DataFrame:
     """``item_id, rank, other_id, n_both, score``: each catalog item's k most significant companions.
 
@@ -56,79 +75,75 @@ def co_rated(ratings: DataFrame, catalog: DataFrame, k: int = 50, block: int = B
     if not len(ids):
         return spark.createDataFrame([], SCHEMA)
     shared = spark.sparkContext.broadcast((ids, raters))
+    groups = -(-len(ids) // block)
 
-    lists = stored(pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("items")), "user-items")
-
-    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each user's item numbers, once for every block among them."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lists of many users, cut by group, once for every two groups."""
         for batch in batches:
-            for user, found in zip(batch["user_id"].to_pylist(), batch["items"]):
-                places = np.searchsorted(shared.value[0], found.values.to_numpy()).astype(np.int32)
-                blocks = np.unique(places // block)
-                for start in range(0, len(blocks), 64):
-                    some = blocks[start : start + 64]
-                    yield pa.record_batch({
-                        "block": pa.array(some, pa.int32()), "user_id": pa.array([user] * len(some), pa.int32()),
-                        "items": pa.array([places] * len(some), pa.list_(pa.int32())),
-                    })
-
-    sent = stored(lists.mapInArrow(touched, "block int, user_id int, items array<int>"), "block-lists")
-    sizes = sent.groupBy("block").agg(F.ceil(F.sum(F.size("items")) / entries).cast("int").alias("parts"))
-    parts = F.coalesce(F.element_at(F.create_map(*(F.lit(x) for row in sizes.collect() for x in row)), F.col("block")), F.lit(1))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by block; a block's matrix leaves when the next one begins."""
-        size, now, matrix = len(shared.value[0]), None, None
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for row in np.flatnonzero(matrix.any(axis=1)):
-                others = np.flatnonzero(matrix[row])
+            for start in range(0, len(batch), USERS):
+                lists = batch["items"].slice(start, USERS)
+                places = np.searchsorted(shared.value[0], lists.flatten().to_numpy())
+                user = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                codes = (user * block + places // groups).astype(np.int32)
+                parts = [codes[places % groups == group] for group in range(groups)]
+                for one in range(groups):
+                    for other in range(one, groups):
+                        if len(parts[one]) and len(parts[other]):
+                            yield pa.record_batch({
+                                "one": pa.array([one], pa.int32()), "other": pa.array([other], pa.int32()),
+                                "ones": pa.array([parts[one]], pa.list_(pa.int32())),
+                                "others": pa.array([parts[other] if other != one else []], pa.list_(pa.int32())),
+                            })
+
+    def best(one: int, other: int, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The k best companions in group ``other`` of each item in group ``one``."""
+        ids, raters = (values[other::groups] for values in shared.value)
+        for row, (item, n) in enumerate(zip(*(values[one::groups] for values in shared.value))):
+            both = matrix[row, : len(ids)].astype(np.int64)
+            places = np.flatnonzero((both >= 2) & (both * float(users) > float(n) * raters) & (ids != item))
+            score = _log_ratio(both[places], int(n), raters[places], users)
+            order = np.lexsort((places, -score))[:k]
+            if len(order):
+                found = places[order]
                 yield pa.record_batch({
-                    "place": pa.array([now * block + row], pa.int32()), "others": pa.array([others.astype(np.int32)], pa.list_(pa.int32())),
-                    "n": pa.array([matrix[row, others]], pa.list_(pa.int32())),
+                    "item_id": pa.array(np.full(len(order), item), pa.int32()), "other_id": pa.array(ids[found], pa.int32()),
+                    "n_both": pa.array(both[found], pa.int64()), "score": score[order],
                 })
 
-        for batch in batches:
-            for number, found in zip(batch["block"].to_numpy(), batch["items"]):
-                if number != now:
-                    if now is not None:
-                        yield from rows()
-                    now, matrix = int(number), np.zeros((block, size), np.int32)
-                places = found.values.to_numpy()
-                low, high = np.searchsorted(places, [now * block, (now + 1) * block])
-                matrix[(places[low:high] - now * block)[:, None], places] += 1
-        if now is not None:
-            yield from rows()
-
-    dealt = sent.withColumn("part", F.pmod(F.xxhash64("user_id"), parts)).repartition("block", "part").sortWithinPartitions("block")
-    counted = dealt.select("block", "items").mapInArrow(count, "place int, others array<int>, n array<int>")
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by item; those of one item are added up and its best companions kept."""
-        ids, raters = shared.value
-        now, both = None, None
-
-        def best() -> pa.RecordBatch:
-            both[now] = 0
-            others = np.flatnonzero((both >= 2) & (both * float(users) > float(raters[now]) * raters))
-            score = _log_ratio(both[others], int(raters[now]), raters[others], users)
-            order = np.lexsort((others, -score))[:k]
-            return pa.record_batch({
-                "item_id": pa.array([ids[now]] * len(order), pa.int32()), "rank": np.arange(1, len(order) + 1, dtype=np.int32),
-                "other_id": ids[others[order]].astype(np.int32), "n_both": both[others[order]], "score": score[order],
-            })
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by their groups; a matrix is settled when the next groups begin."""
+        now, matrix = None, np.zeros((block, block), np.int32)
+
+        def settled() -> Iterator[pa.RecordBatch]:
+            if now is not None:
+                yield from best(*now, matrix)
+                if now[0] != now[1]:
+                    yield from best(now[1], now[0], np.ascontiguousarray(matrix.T))
 
         for batch in batches:
-            for place, others, n in zip(batch["place"].to_pylist(), batch["others"], batch["n"]):
-                if place != now:
-                    if now is not None:
-                        yield best()
-                    now, both = place, np.zeros(len(ids), np.int64)
-                both[others.values.to_numpy()] += n.values.to_numpy()
-        if now is not None:
-            yield best()
-
-    return counted.repartition("place").sortWithinPartitions("place").mapInArrow(rank, SCHEMA)
+            for one, other, ones, others in zip(batch["one"].to_pylist(), batch["other"].to_pylist(), batch["ones"], batch["others"]):
+                if (one, other) != now:
+                    yield from joined(settled())
+                    now = one, other
+                    matrix[:] = 0
+                ones = ones.values.to_numpy()
+                _count(matrix, ones, others.values.to_numpy() if other != one else ones, entries)
+        yield from joined(settled())
+
+    def joined(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Few large batches instead of many small ones."""
+        while some := list(islice(rows, 1000)):
+            yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+    lists = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("items")).select("items")
+    sent = lists.mapInArrow(deal, "one int, other int, ones array<int>, others array<int>")
+    # A given number of tasks, which adaptive execution doesn't merge for their small size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = sent.repartition(tasks, "one", "other").sortWithinPartitions("one", "other").mapInArrow(
+        count, "item_id int, other_id int, n_both long, score double"
+    )
+    order = Window.partitionBy("item_id").orderBy(F.col("score").desc(), "other_id")
+    return counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item_id", "rank", "other_id", "n_both", "score")
 
 
 #: Reference SQL (DuckDB dialect) over the ``ratings`` of the items in ``catalog``; it writes out all pairs.

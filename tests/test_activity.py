@@ -6,6 +6,7 @@ import random
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from conftest import duck
 from reelrank.operators import co_rating
@@ -65,3 +66,13 @@ def test_shared_blocks_count_as_one(spark):
     scores = {(r.item_id, r.other_id): r.score for r in whole.collect()}
     assert all(scores.get((b, a), s) == s for (a, b), s in scores.items())
     assert co_rating.co_rated(ratings.limit(0), items).count() == 0
+
+
+def test_what_is_stored_grows_with_the_ratings(spark, monkeypatch):
+    # Made-up ratings: one user rates 400 items.
+    ratings = spark.createDataFrame([(u, i) for u in (1, 2) for i in range(400)], "user_id int, item_id int")
+    kept, store = [], co_rating.stored
+    monkeypatch.setattr(co_rating, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    co_rating.co_rated(ratings, ratings.select("item_id").distinct(), 5, block=4)
+    entries = [F.size(c) if kind.startswith("array") else F.lit(1) for table in kept for c, kind in table.dtypes[-1:]]
+    assert sum(table.agg(F.sum(n)).first()[0] for table, n in zip(kept, entries)) <= 2 * ratings.count()
