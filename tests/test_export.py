@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from reelrank.operators import export
+from reelrank.sources import metadata as meta
 
 RANKED = "user_id int, rank int, item_id int, title string, year string, poster string, plot string, score double"
 
@@ -69,3 +72,13 @@ def test_exports_agree_with_the_row_answers(spark, small):
     assert sorted((u, d["id"]) for (u, _), docs in exported.items() for d in docs) == sorted(
         (r.user_id, str(r.item_id)) for r in history
     )
+
+
+def test_histories_get_their_metadata_on_their_pages(spark):
+    # Made-up ratings and texts; item 9 has no metadata.
+    rated = spark.createDataFrame([(u, i, float(i % 5)) for u in (1, 7) for i in range(10)], "user_id int, item_id int, rating double")
+    lookup = spark.createDataFrame([(str(i), f"t{i}", None, None, "é") for i in range(9)], "id string, title string, year string, poster string, plot string")
+    users = spark.createDataFrame([(7,), (1,), (3,)], "user_id int")
+    late = export.history_pages(rated, users, 4, lookup=F.broadcast(lookup))
+    early = export.history_pages(meta.enrich(rated, lookup), users, 4)
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, early.collect())) and late.count() == 7
