@@ -44,6 +44,11 @@ def shared_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return F.broadcast(lookup) if (lookup.agg(F.sum(length)).first()[0] or 0) <= LOOKUP_BYTES else lookup
 
 
+def by_item(rows: DataFrame) -> DataFrame:
+    """``rows`` stored with each task's items in order, so that metadata joined to them repeats in runs and takes little space."""
+    return stored(rows.sortWithinPartitions("item_id"), "rows-by-item")
+
+
 def candidates(spark: SparkSession, folder: str, excluded: DataFrame | None = None) -> DataFrame:
     """Catalog items minus ``excluded`` (by default the seed user's positively rated items)."""
     if excluded is None:
@@ -215,7 +220,7 @@ def similar_items(spark: SparkSession, folder: str, k: int = TOP_K, out: str | N
 @leaves_only_output
 def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every rating joined to its item's first metadata record, written as a table."""
-    rows = meta.enrich(tables.ratings(spark, folder), shared_lookup(spark, folder))
+    rows = meta.enrich(by_item(tables.ratings(spark, folder)), shared_lookup(spark, folder))
     enriched = rows.select("user_id", "item_id", "rating", "ts", "title", "year", "poster", "plot")
     return write_table(enriched, out or job_folder(spark, "enriched_ratings", folder))
 
@@ -230,7 +235,7 @@ def enriched_history(spark: SparkSession, folder: str, u: int = 7) -> DataFrame:
 
 def histories_for(spark: SparkSession, folder: str, users: DataFrame) -> DataFrame:
     rows = cand.histories(tables.ratings(spark, folder), _seed(spark, folder), users)
-    return meta.enrich(rows, shared_lookup(spark, folder)).select(*HISTORY_COLUMNS)
+    return meta.enrich(by_item(rows), shared_lookup(spark, folder)).select(*HISTORY_COLUMNS)
 
 
 @leaves_only_output

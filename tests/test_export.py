@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from reelrank.operators import export
+from reelrank.plans import recommending
 from reelrank.sources import metadata as meta
 
 RANKED = "user_id int, rank int, item_id int, title string, year string, poster string, plot string, score double"
@@ -82,3 +83,10 @@ def test_histories_get_their_metadata_on_their_pages(spark):
     late = export.history_pages(rated, users, 4, lookup=F.broadcast(lookup))
     early = export.history_pages(meta.enrich(rated, lookup), users, 4)
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, early.collect())) and late.count() == 7
+
+
+def test_enriched_ratings_keep_the_rows_of_an_item_together(spark, small, tmp_path):
+    recommending.enrich_ratings(spark, small, out=str(tmp_path / "out"))
+    for part in (tmp_path / "out").glob("*.parquet"):
+        items = [r.item_id for r in spark.read.parquet(str(part)).select("item_id").coalesce(1).collect()]
+        assert items == sorted(items)
