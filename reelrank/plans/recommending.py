@@ -158,15 +158,18 @@ def top_k_all_users(spark: SparkSession, folder: str, out: str | None = None) ->
 def export_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One JSON array of recommendation records per requesting user, written to a folder.
 
-    The enriched rows are stored once (``out/rows``); the per-user arrays
-    (at most k records each) are built from them, written as one document
-    per line (``out/documents``) and returned, so scoring runs only once.
+    The enriched rows are stored once (``out/rows``), and so are the per-user arrays
+    (``out/arrays``, at most k records each), which are also written as one document
+    per line (``out/documents``, gzip files) and returned. Scoring runs only once,
+    and users' rows are brought together before they get their texts.
     """
     requests = tables.rec_requests(spark, folder).select("user_id")
     path = out or job_folder(spark, "recommendations_json", folder)
-    recs = write_table(recommend_users(spark, folder, requests), f"{path}/rows")
-    arrays = export.ranked_arrays(recs, requests)
-    export.write_documents(arrays, f"{path}/documents")
+    ranked, lookup = by_item(top_k_for(spark, folder, requests)), shared_lookup(spark, folder)
+    write_table(enrich_ranked(ranked, lookup), f"{path}/rows")
+    together = ranked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    arrays = write_table(export.ranked_arrays(enrich_ranked(together, lookup), requests), f"{path}/arrays", compression="zstd")
+    export.write_documents(arrays, f"{path}/documents", compression="gzip")
     return arrays
 
 

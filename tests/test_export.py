@@ -85,6 +85,14 @@ def test_histories_get_their_metadata_on_their_pages(spark):
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, early.collect())) and late.count() == 7
 
 
+def test_exported_arrays_are_stored_and_documents_compressed(spark, small, tmp_path):
+    found = recommending.export_json(spark, small, out=str(tmp_path))
+    assert list((tmp_path / "documents").glob("*.gz"))
+    documents = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/documents").collect()]
+    assert {d["user_id"]: d["items"] for d in documents} == {r.user_id: json.loads(r.json) for r in found.collect()}
+    assert spark.read.parquet(f"{tmp_path}/arrays").count() == found.count()
+
+
 def test_enriched_ratings_keep_the_rows_of_an_item_together(spark, small, tmp_path):
     recommending.enrich_ratings(spark, small, out=str(tmp_path / "out"))
     for part in (tmp_path / "out").glob("*.parquet"):
