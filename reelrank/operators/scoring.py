@@ -47,6 +47,8 @@ TOP_K_SCHEMA = T.StructType(
 DEFAULT_ITEM_BLOCK_BYTES = 64 * 1024 * 1024
 # Score-matrix cells computed per numpy call inside a task.
 _CELLS_PER_CHUNK = 4_000_000
+# Items compared with each other at one time when near-identical ones are passed over.
+_COMPARED = 128
 
 
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -277,11 +279,20 @@ def _pick_diverse(order: Iterator[np.ndarray], unit: np.ndarray, k: int, limit:
         # What the earlier steps took rules out most of this one at once.
         if taken:
             items = items[((unit[items] @ unit[taken].T).round(12) <= limit).all(axis=1)]
-        while len(items):
-            taken.append(int(items[0]))
-            if len(taken) == k:
-                return taken
-            items = items[1:][(unit[items[1:]] @ unit[items[0]]).round(12) <= limit]
+        before = len(taken)
+        for start in range(0, len(items), _COMPARED):
+            some = items[start : start + _COMPARED]
+            if len(taken) > before:
+                some = some[((unit[some] @ unit[taken[before:]].T).round(12) <= limit).all(axis=1)]
+            fits = (unit[some] @ unit[some].T).round(12) <= limit
+            left = np.ones(len(some), bool)
+            while left.any():
+                best = int(left.argmax())
+                taken.append(int(some[best]))
+                if len(taken) == k:
+                    return taken
+                left &= fits[best]
+                left[best] = False
     return taken
 
 
@@ -316,10 +327,18 @@ def diverse_top_k(users: DataFrame, items: DataFrame, k: int = 50, limit: float
         scaled = matrix / np.maximum(np.abs(matrix).max(axis=1, keepdims=True), np.finfo(float).tiny)
         unit = scaled / np.maximum(np.sqrt((scaled * scaled).sum(axis=1, keepdims=True)), np.finfo(float).tiny)
         for batch in batches:
-            for user, features in zip(batch["id"], batch["features"]):
+            lists, found = [], []
+            for features in batch["features"]:
                 scores = matrix @ np.asarray(features, np.float64)
-                taken = _pick_diverse(_by_score(scores, 4 * k), unit, k, limit)
-                yield pd.DataFrame({"user_id": np.int32(user), "rank": np.arange(1, len(taken) + 1, dtype=np.int32), "item_id": ids[taken], "score": scores[taken]})
+                lists.append(_pick_diverse(_by_score(scores, 4 * k), unit, k, limit))
+                found.append(scores[lists[-1]])
+            if lists:
+                sizes = [len(taken) for taken in lists]
+                yield pd.DataFrame({
+                    "user_id": np.repeat(batch["id"].to_numpy().astype(np.int32), sizes),
+                    "rank": np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]),
+                    "item_id": ids[np.concatenate(lists)], "score": np.concatenate(found),
+                })
 
     tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return users.select("id", "features").repartition(tasks, "id").mapInPandas(pick, TOP_K_SCHEMA)

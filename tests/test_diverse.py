@@ -39,3 +39,25 @@ def test_similar_items_run_out(spark):
     items = spark.createDataFrame([(i, [1.0 + i, 1.0 + i]) for i in range(500)], "item_id int, features array<double>")
     users = spark.createDataFrame([(1, [1.0, 0.0])], "id bigint, features array<double>")
     assert [r.item_id for r in scoring.diverse_top_k(users, items, 5).collect()] == [499]
+
+
+def test_the_lists_of_many_users_leave_a_task_together(spark):
+    items = spark.createDataFrame([(i, [1.0 + i, 5.0 - i]) for i in range(5)], "item_id int, features array<double>")
+    users = spark.createDataFrame([(u, [1.0, u / 64]) for u in range(64)], "id bigint, features array<double>")
+    frames = []
+
+    class Users:
+        """Stands for a table of users and hands the task function one batch of them."""
+
+        sparkSession = spark
+
+        def select(self, *_):
+            return self
+
+        repartition = select
+
+        def mapInPandas(self, pick, _):
+            frames.extend(pick(iter([users.toPandas()])))
+
+    scoring.diverse_top_k(Users(), items, 3)
+    assert len(frames) == 1 and frames[0]["user_id"].nunique() == 64
