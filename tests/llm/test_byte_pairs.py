@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from reelrank.llm import byte_pairs
+from reelrank.llm import byte_pairs, jobs
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = [
@@ -50,6 +50,13 @@ def test_frequent_words_share_one_table(spark):
     assert byte_pairs.encode_documents(docs.selectExpr("1 AS doc_id", "text").limit(0), FILE).count() == 0
 
 
+def test_encoding_has_ended_when_decoding_begins(spark, tmp_path):
+    spark.createDataFrame([(1, "to be or not"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.token_encoding(spark, str(tmp_path), FILE)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.n_tokens for r in found.collect()} == {1: 4, 2: 0}
+
+
 def test_files_that_need_whole_texts_are_refused():
     with pytest.raises(ValueError, match="word by word"):
         byte_pairs.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
