@@ -102,3 +102,14 @@ def test_sessions_do_not_depend_on_batches(spark):
         found.append(sorted((r.user_id, r.started_at, r.last_at, r.n_ratings, r.mean_rating) for r in spark.read.parquet(out).collect()))
     first = [(7, T0, T0 + 100 * minute, 5, 3.0), (7, T0 + 131 * minute, T0 + 131 * minute, 1, 5.0), (8, T0 + 30 * minute, T0 + 30 * minute, 1, 2.0)]
     assert found == [first, first]
+
+
+def test_sessions_read_state_once_for_each_event(spark, tmp_path):
+    landing, out, ckpt = (f"{tmp_path}/{p}" for p in ("landing", "out", "ckpt"))
+    rows = [(i, i % 50, 1, 3.0, 1_704_067_200_000 + i, T0 + dt.timedelta(seconds=1)) for i in range(200)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(landing)
+    query = jobs.session_stream(spark.readStream.schema(EVENT_SCHEMA).parquet(landing), out, ckpt)
+    query.awaitTermination()
+    (first,) = [p for p in query.recentProgress if p.numInputRows]
+    reads = {s.operatorName: s.customMetrics["rocksdbGetCount"] for s in first.stateOperators}
+    assert reads["dedupeWithinWatermark"] == 200
