@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -50,6 +52,38 @@ def test_frequent_words_share_one_table(spark):
     assert byte_pairs.encode_documents(docs.selectExpr("1 AS doc_id", "text").limit(0), FILE).count() == 0
 
 
+def test_words_reach_the_tokenizer_strung_together(monkeypatch):
+    library, asked = Tokenizer.from_file(FILE), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+        def get_vocab(self, **options):
+            return library.get_vocab(**options)
+
+    monkeypatch.setattr(byte_pairs, "_tokenizer", lambda definition: Counting())
+    # Made-up words, so that few are tokens; some must not follow on the word before them.
+    rnd = random.Random(3)
+    found = [rnd.choice(["", " ", "\n", " ", " "]) + "".join(rnd.choices("etaoinshrdéß漢'1", k=8)) + rnd.choice(["", "", "", " "]) for _ in range(9000)]
+    found += ["<|endoftext|>", ".", " <|endoftext|>", "x" * 100_000, " y"]
+    ids = byte_pairs._encode_words(pa.array(found), byte_pairs.read_tokenizer(FILE))
+    assert "".join(asked) == "".join(found) and len(asked) < len(found) * 0.7
+    assert ids.to_pylist() == [library.encode(w, add_special_tokens=False).ids for w in found]
+
+
+def test_bytes_without_a_token_are_left_out_as_the_library_does(tmp_path):
+    with open(FILE, encoding="utf-8") as f:
+        parts = json.load(f)
+    del parts["model"]["vocab"]["Ā"]  # stands for the byte 0
+    file = tmp_path / "tokenizer.json"
+    file.write_text(json.dumps(parts), encoding="utf-8")
+    found = ["a\0b", " cd\0", " e"]
+    ids = byte_pairs._encode_words(pa.array(found), byte_pairs.read_tokenizer(str(file)))
+    assert ids.to_pylist() == [Tokenizer.from_file(str(file)).encode(w, add_special_tokens=False).ids for w in found]
+
+
 def test_encoding_has_ended_when_decoding_begins(spark, tmp_path):
     spark.createDataFrame([(1, "to be or not"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = jobs.token_encoding(spark, str(tmp_path), FILE)
